@@ -18,18 +18,19 @@ from forumflow.operators.latest import latest_per_key
 QUESTION = 1
 ANSWER = 2
 
-# Posts: the latest version of an Id has the greatest LastActivityDate, then
-# the greatest Score, then the greatest ViewCount (null lowest).
-POST_VERSION_ORDER = (
-    F.col("LastActivityDate").desc_nulls_last(),
-    F.col("Score").desc_nulls_last(),
-    F.col("ViewCount").desc_nulls_last(),
-)
-
-
-def _user_version_order():
-    # Users: greatest LastAccessDate, then greatest Reputation read as a
-    # whole number (null or non-numeric lowest), then greatest Views.
+def post_version_order():
+    """Posts: the latest version of an Id has the greatest LastActivityDate,
+    then the greatest Score, then the greatest ViewCount (null lowest)."""
+    return (
+        F.col("LastActivityDate").desc_nulls_last(),
+        F.col("Score").desc_nulls_last(),
+        F.col("ViewCount").desc_nulls_last(),
+    )
+
+
+def user_version_order():
+    """Users: greatest LastAccessDate, then greatest Reputation read as a
+    whole number (null or non-numeric lowest), then greatest Views."""
     return (
         F.col("LastAccessDate").desc_nulls_last(),
         whole_number("Reputation", "bigint").desc_nulls_last(),
@@ -46,7 +47,7 @@ def current_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Dat
     needed = ["Id", "LastActivityDate", "Score", "ViewCount"]
     wanted = list(columns) if columns is not None else posts.columns
     cols = list(dict.fromkeys(["Id", *wanted, *needed]))
-    latest = latest_per_key(posts.select(*cols), "Id", POST_VERSION_ORDER)
+    latest = latest_per_key(posts.select(*cols), "Id", post_version_order())
     return latest.select(*dict.fromkeys(["Id", *wanted]))
 
 
@@ -55,7 +56,7 @@ def current_users(users: DataFrame, columns: Sequence[str] | None = None) -> Dat
     needed = ["Id", "LastAccessDate", "Reputation", "Views"]
     wanted = list(columns) if columns is not None else users.columns
     cols = list(dict.fromkeys(["Id", *wanted, *needed]))
-    latest = latest_per_key(users.select(*cols), "Id", _user_version_order())
+    latest = latest_per_key(users.select(*cols), "Id", user_version_order())
     return latest.select(*dict.fromkeys(["Id", *wanted]))
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.functions import post_type_id, utc_day, whole_number
+from forumflow.functions import post_type_id, utc_day
 from forumflow.operators.merge import merge_greatest, read_merged
-from forumflow.plans.entities import POST_VERSION_ORDER, current_answers, current_posts, current_questions
+from forumflow.plans.entities import current_answers, current_posts, current_questions, post_version_order, user_version_order
 from forumflow.plans.silver import decode_binary
 from forumflow.session import use_utc
 from forumflow.sources import Source, TableStore
@@ -94,13 +94,6 @@ def current_post_rows(posts: DataFrame) -> DataFrame:
     return typed.withColumn("post_type_id", post_type_id("PostTypeId"))
 
 
-USER_VERSION_ORDER = (
-    F.col("LastAccessDate").desc_nulls_last(),
-    whole_number("Reputation", "bigint").desc_nulls_last(),
-    F.col("Views").desc_nulls_last(),
-)
-
-
 # -- jobs -----------------------------------------------------------------
 
 
@@ -130,8 +123,8 @@ def posts_latest_merge_job(
 ) -> DataFrame:
     """Upsert all post rows into the current-posts table and return it."""
     use_utc(spark)
-    store = store or TableStore(spark)
-    merge_greatest(store, table_name, current_post_rows(Source(spark, source_dir).posts), "Id", POST_VERSION_ORDER)
+    store = store or TableStore.for_source(spark, source_dir)
+    merge_greatest(store, table_name, current_post_rows(Source(spark, source_dir).posts), "Id", post_version_order())
     return read_merged(store, table_name)
 
 
@@ -140,8 +133,8 @@ def users_latest_merge_job(
 ) -> DataFrame:
     """Upsert all user rows into the current-users table and return it."""
     use_utc(spark)
-    store = store or TableStore(spark)
-    merge_greatest(store, table_name, decode_binary(Source(spark, source_dir).users), "Id", USER_VERSION_ORDER)
+    store = store or TableStore.for_source(spark, source_dir)
+    merge_greatest(store, table_name, decode_binary(Source(spark, source_dir).users), "Id", user_version_order())
     return read_merged(store, table_name)
 
 
@@ -160,7 +153,7 @@ def incremental_load_job(
     batch are idempotent. The batches here are the calendar years present.
     """
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     comments = Source(spark, source_dir).comments
     years = sorted(r[0] for r in comments.select(F.year("CreationDate")).distinct().collect() if r[0] is not None)
     for y in years:

@@ -170,9 +170,14 @@ def top_answerers_by_tag(posts: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def _double_mean(column: str):
+    """Mean as a double; a decimal mean would be cut to 6 places first."""
+    return F.avg(F.col(column).cast("double"))
+
+
 def _overall_mean(df: DataFrame, column: str):
     """The mean of one column as a driver-side scalar (a single aggregated value)."""
-    return df.agg(F.avg(column).alias("m")).first()["m"]
+    return df.agg(_double_mean(column).alias("m")).first()["m"]
 
 
 def tag_velocity_lift(velocity: DataFrame) -> DataFrame:
@@ -181,12 +186,12 @@ def tag_velocity_lift(velocity: DataFrame) -> DataFrame:
     per_tag = (
         velocity.select(F.explode(distinct_tags("Tags")).alias("tag"), "engagement_velocity_score")
         .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("questions"), F.avg("engagement_velocity_score").alias("_avg"))
+        .agg(F.count(F.lit(1)).alias("questions"), _double_mean("engagement_velocity_score").alias("avg_velocity"))
     )
     lift = F.lit(None).cast("double")
     if overall is not None and overall != 0:
-        lift = (F.col("_avg") / F.lit(overall)).cast("double")
-    return per_tag.select("tag", "questions", F.col("_avg").cast("double").alias("avg_velocity"), lift.alias("lift"))
+        lift = F.col("avg_velocity") / F.lit(overall)
+    return per_tag.select("tag", "questions", "avg_velocity", lift.alias("lift"))
 
 
 def tag_count_bucket(n: Column) -> Column:
@@ -206,7 +211,7 @@ def engagement_by_tag_count(velocity: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.count(F.lit(1)).alias("questions"),
-            F.avg("engagement_velocity_score").cast("double").alias("avg_velocity_score"),
+            _double_mean("engagement_velocity_score").alias("avg_velocity_score"),
             F.avg("AnswerCount").alias("avg_answers"),
         )
     )
@@ -236,7 +241,7 @@ def tag_day_location_metrics(velocity: DataFrame, users: DataFrame) -> DataFrame
             F.count(F.lit(1)).alias("questions"),
             F.sum(F.coalesce(F.col("ViewCount"), F.lit(0))).cast("bigint").alias("total_views"),
             F.sum(F.coalesce(F.col("AnswerCount"), F.lit(0))).cast("bigint").alias("total_answers"),
-            F.avg("engagement_velocity_score").cast("double").alias("avg_velocity_score"),
+            _double_mean("engagement_velocity_score").alias("avg_velocity_score"),
         )
     )
 

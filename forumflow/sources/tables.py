@@ -13,6 +13,7 @@ rewritten by the rerun.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,18 @@ class TableStore:
             root = f"{warehouse.rstrip('/')}/{database}.db"
         self.root = root.rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> "TableStore":
+        """A store for tables that accumulate state from one source feed.
+
+        Merged, streamed and incrementally loaded tables keep state across
+        runs; keying their folder by the source location keeps two feeds
+        (say, a test extract and production) from merging into each other.
+        """
+        base = cls(spark, database)
+        feed = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, database, f"{base.root}/feeds/{feed}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forumflow.functions import nanos_to_timestamp, utc_day, utf8_text
 from forumflow.operators.merge import merge_greatest, read_merged
-from forumflow.plans.entities import POST_VERSION_ORDER
+from forumflow.plans.entities import post_version_order
 from forumflow.plans.silver import decode_binary
 from forumflow.plans.votes import DOWN, UP
 from forumflow.session import use_utc
@@ -101,7 +101,7 @@ def vote_tally_sink(store: TableStore, seen: str = "votes_seen", table: str = "v
 
 def votes_stream_daily_counts_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     votes = read_stream(spark, source_dir, "votes")
     run_to_end(votes.writeStream.foreachBatch(vote_tally_sink(store)), store, "vote_daily_counts")
     return read_merged(store, "vote_daily_counts").select("post_id", "day", "votes", "up", "down")
@@ -130,7 +130,7 @@ def first_activity_stream_job(spark: SparkSession, source_dir: str, store: Table
     Ties on time go to post, then comment, then vote.
     """
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     order = [F.col("first_activity_date").asc(), F.col("kind_rank").asc()]
     writer = activity_stream(spark, source_dir).writeStream.foreachBatch(
         _merge_sink(store, "first_activity", "user_id", order)
@@ -150,9 +150,9 @@ STREAMED_POST_COLUMNS = (
 def posts_stream_upsert_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Stream post versions into ``current_posts_stream``; older versions never win."""
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     posts = read_stream(spark, source_dir, "posts").select(*STREAMED_POST_COLUMNS)
-    writer = posts.writeStream.foreachBatch(_merge_sink(store, "current_posts_stream", "Id", POST_VERSION_ORDER))
+    writer = posts.writeStream.foreachBatch(_merge_sink(store, "current_posts_stream", "Id", post_version_order()))
     run_to_end(writer, store, "current_posts_stream")
     return read_merged(store, "current_posts_stream").select(*STREAMED_POST_COLUMNS)
 
@@ -163,7 +163,7 @@ def posts_stream_upsert_job(spark: SparkSession, source_dir: str, store: TableSt
 def comments_stream_dedup_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Stream comments into ``comments_stream`` once per Id, across batches and restarts."""
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     comments = decode_binary(read_stream(spark, source_dir, "comments"))
     writer = comments.writeStream.foreachBatch(_merge_sink(store, "comments_stream", "Id", [F.col("CreationDate").asc()]))
     run_to_end(writer, store, "comments_stream")
@@ -182,7 +182,7 @@ def history_stream_ingest_job(spark: SparkSession, source_dir: str, store: Table
     restarted query neither loses nor repeats rows.
     """
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     raw = read_stream(spark, source_dir, "posthistory")
     converted = raw.select(
         *[
@@ -211,7 +211,7 @@ def trending_questions_window_job(
     from that table.
     """
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     up = (
         read_stream(spark, source_dir, "votes")
         .where(F.col("VoteTypeId") == UP)
