@@ -202,12 +202,34 @@ def daily_count_anomalies(df: DataFrame, time_col: str, lookback: int = 28, sigm
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     filled = days.join(daily, "day", "left").select("day", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
     w = Window.orderBy("day").rowsBetween(-lookback, -1)
-    full = F.count(F.lit(1)).over(w) == lookback
-    prev_mean = F.when(full, F.avg(F.col("rows").cast("double")).over(w))
-    prev_sd = F.when(full, F.stddev_samp(F.col("rows").cast("double")).over(w))
-    out = filled.select("day", F.col("rows").cast("bigint").alias("rows"), prev_mean.alias("prev_mean"), prev_sd.alias("prev_sd"))
-    anomaly = (F.col("prev_sd") > 0) & (F.abs(F.col("rows") - F.col("prev_mean")) > sigmas * F.col("prev_sd"))
-    return out.withColumn("anomaly", F.coalesce(anomaly, F.lit(False)))
+    k = lookback
+    full = F.count(F.lit(1)).over(w) == k
+    # Window sums of counts and squared counts are exact integers, so the
+    # flag compares exact quantities: |x - S/k| > c*sd  <=>
+    # (k*x - S)^2 * (k - 1) > c^2 * k * (k*Q - S^2), with sd > 0 <=> k*Q > S^2.
+    s1 = F.sum(F.col("rows").cast("decimal(38,0)")).over(w)
+    s2 = F.sum((F.col("rows") * F.col("rows")).cast("decimal(38,0)")).over(w)
+    spread = F.lit(k) * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    out = (
+        filled.withColumn("_full", full)
+        .withColumn("_s1", s1)
+        .withColumn("_s2", s2)
+        .select(
+            "day",
+            F.col("rows").cast("bigint").alias("rows"),
+            F.when(F.col("_full"), F.col("_s1").cast("double") / k).alias("prev_mean"),
+            F.when(F.col("_full"), F.sqrt(spread.cast("double") / (k * (k - 1)))).alias("prev_sd"),
+            (
+                F.col("_full")
+                & (spread > 0)
+                & (
+                    (F.lit(k) * F.col("rows") - F.col("_s1")) * (F.lit(k) * F.col("rows") - F.col("_s1")) * (k - 1)
+                    > F.lit(float(sigmas * sigmas)).cast("decimal(38,6)") * k * spread
+                )
+            ).alias("anomaly"),
+        )
+    )
+    return out.withColumn("anomaly", F.coalesce(F.col("anomaly"), F.lit(False)))
 
 
 # -- duplicates -------------------------------------------------------------
