@@ -39,25 +39,39 @@ def merge_greatest(
     key: str | Sequence[str],
     order: Sequence[Column],
     buckets: int = 64,
+    partition_column: str | None = None,
 ) -> None:
-    """Upsert ``batch`` into table ``name``, keeping per ``key`` the first row by ``order``."""
+    """Upsert ``batch`` into table ``name``, keeping per ``key`` the first row by ``order``.
+
+    The table is partitioned by a hash bucket of the key, or by
+    ``partition_column`` when every version of a key is known to carry the
+    same value there (a vote's day, a window's start). Time partitions keep
+    a batch's rewrite to the periods it touches.
+    """
     key = [key] if isinstance(key, str) else list(key)
     spark = batch.sparkSession
     columns = batch.columns
-    incoming = batch.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+    part = partition_column or BUCKET_COLUMN
+    incoming = batch if partition_column else batch.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
     if store.exists(name):
-        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
-        current = store.read(name, incoming.schema, [BUCKET_COLUMN]).where(F.col(BUCKET_COLUMN).isin(touched))
-        incoming = current.unionByName(incoming)
+        touched = [r[0] for r in incoming.select(part).distinct().collect()]
+        current = store.read(name, incoming.schema, [part])
+        current = current.where(F.col(part).isin([t for t in touched if t is not None]) | (
+            F.col(part).isNull() if None in touched else F.lit(False)
+        ))
+        incoming = current.select(*incoming.columns).unionByName(incoming)
     ranked = latest_per_key(
         incoming.withColumn("_row_hash", row_hash(incoming.select(*columns))), key, [*order, F.col("_row_hash").desc()]
     ).drop("_row_hash")
     # Cut lineage from the files about to be replaced.
     checkpoint_dir(spark)
     merged = ranked.checkpoint(eager=True)
-    store.replace_partitions(merged, name, [BUCKET_COLUMN])
-    store.register(name, incoming.schema, [BUCKET_COLUMN])
+    store.replace_partitions(merged, name, [part])
 
 
-def read_merged(store: TableStore, name: str) -> DataFrame:
-    return store.spark.read.parquet(store.path(name)).drop(BUCKET_COLUMN)
+def read_merged(store: TableStore, name: str, hidden: Sequence[str] = ()) -> DataFrame:
+    """The merged table, registered in the catalog, without its partition helpers."""
+    df = store.spark.read.parquet(store.path(name))
+    parts = [c for c in (BUCKET_COLUMN, *hidden) if c in df.columns]
+    store.register(name, df.schema, parts)
+    return df.drop(*parts)

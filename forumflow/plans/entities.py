@@ -64,6 +64,18 @@ def with_post_type(posts: DataFrame) -> DataFrame:
     return posts.withColumn("post_type_id", post_type_id("PostTypeId"))
 
 
+def typed_current_posts(posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Latest post versions with ``post_type_id`` and ``question_id`` (an answer's parent).
+
+    Questions and answers derived from this one frame share its shuffle
+    (Spark reuses the exchange), instead of each picking latest versions.
+    """
+    cur = current_posts(posts, list(dict.fromkeys([*columns, "PostTypeId", "ParentId"])))
+    return cur.withColumn("post_type_id", post_type_id("PostTypeId")).withColumn(
+        "question_id", F.when(F.col("post_type_id") == ANSWER, parent_id("ParentId"))
+    )
+
+
 def current_questions(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Latest version of every question (trimmed PostTypeId reads as 1)."""
     cur = current_posts(posts, list(dict.fromkeys([*columns, "PostTypeId"])))

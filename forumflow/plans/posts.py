@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumflow.functions import post_type_id, utc_day
 from forumflow.operators.merge import merge_greatest, read_merged
-from forumflow.plans.entities import current_answers, current_posts, current_questions, post_version_order, user_version_order
+from forumflow.plans.entities import current_posts, current_questions, post_version_order, typed_current_posts, user_version_order
 from forumflow.plans.silver import decode_binary
 from forumflow.session import use_utc
 from forumflow.sources import Source, TableStore
@@ -21,8 +21,9 @@ from forumflow.sources import Source, TableStore
 
 def question_answer_times(posts: DataFrame) -> DataFrame:
     """Per question: answers, first answer time and hours to it, accepted answer and hours to it."""
-    q = current_questions(posts, ["CreationDate", "AcceptedAnswerId"])
-    a = current_answers(posts, ["CreationDate"]).select(
+    cur = typed_current_posts(posts, ["CreationDate", "AcceptedAnswerId"])
+    q = cur.where(F.col("post_type_id") == 1).select("Id", "CreationDate", "AcceptedAnswerId")
+    a = cur.where(F.col("question_id").isNotNull()).select(
         F.col("Id").alias("answer_id"), "question_id", F.col("CreationDate").alias("answered")
     )
     joined = q.join(a, q["Id"] == a["question_id"], "left")

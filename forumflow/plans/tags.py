@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forumflow.functions import distinct_tags, double_half_up, month_start, split_tags, utc_day
 from forumflow.operators.scaling import minmax_scale
-from forumflow.plans.entities import current_answers, current_questions, current_users
+from forumflow.plans.entities import current_questions, current_users, typed_current_posts
 from forumflow.plans.velocity import DEFAULT_AS_OF, engagement_velocity
 from forumflow.session import use_utc
 from forumflow.sources import Source, TableStore
@@ -89,8 +89,9 @@ def dim_tags(posts: DataFrame, tags: DataFrame) -> DataFrame:
 
 def tag_health(posts: DataFrame) -> DataFrame:
     """Per tag: questions, unanswered, with an accepted answer, closed, closed share."""
-    questions = question_tags(posts, ["AcceptedAnswerId", "ClosedDate"])
-    answered = current_answers(posts).where(F.col("question_id").isNotNull()).select(
+    cur = typed_current_posts(posts, ["Tags", "AcceptedAnswerId", "ClosedDate"])
+    questions = cur.where(F.col("post_type_id") == 1).withColumn("tags", distinct_tags("Tags"))
+    answered = cur.where(F.col("question_id").isNotNull()).select(
         F.col("question_id").alias("Id")
     ).distinct().withColumn("has_answer", F.lit(True))
     per_q = questions.join(answered, "Id", "left")
@@ -156,8 +157,9 @@ def monthly_tag_trend(posts: DataFrame) -> DataFrame:
 
 def top_answerers_by_tag(posts: DataFrame, k: int = 5) -> DataFrame:
     """Per tag, the ``k`` users with the most answers to questions carrying it."""
-    answers = current_answers(posts, ["OwnerUserId"]).where(F.col("OwnerUserId").isNotNull())
-    questions = question_tags(posts).select(F.col("Id").alias("question_id"), "tags")
+    cur = typed_current_posts(posts, ["Tags", "OwnerUserId"])
+    answers = cur.where(F.col("question_id").isNotNull() & F.col("OwnerUserId").isNotNull()).select("question_id", "OwnerUserId")
+    questions = cur.where(F.col("post_type_id") == 1).select(F.col("Id").alias("question_id"), distinct_tags("Tags").alias("tags"))
     counts = (
         answers.join(questions, "question_id")
         .select(F.explode("tags").alias("tag"), F.col("OwnerUserId").alias("user_id"))

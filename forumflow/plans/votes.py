@@ -86,22 +86,24 @@ def distinct_voters_per_post(votes: DataFrame) -> DataFrame:
     )
 
 
-def late_votes(votes: DataFrame, max_days: int = 2, ranges: int = 1024) -> DataFrame:
+def late_votes(votes: DataFrame, max_days: int = 2, rows_per_range: int = 2_000_000) -> DataFrame:
     """Votes dated more than ``max_days`` before the newest vote with a smaller Id.
 
     The running maximum over Id order is computed in two levels so that no
-    single task sees all votes: Ids are cut into ``ranges`` equal-width
-    ranges; each range's maximum is prefix-maximized over the (few) ranges,
-    and within a range a windowed running maximum finishes the job.
+    single task sees all votes: Ids are cut into equal-width ranges of about
+    ``rows_per_range`` votes each; each range's maximum is prefix-maximized
+    over the ranges (one row per range), and within a range a windowed
+    running maximum finishes the job.
     """
     once = distinct_votes(votes.select("Id", "PostId", "CreationDate"))
-    bounds = once.agg(F.min("Id").alias("lo"), F.max("Id").alias("hi")).first()
+    bounds = votes.agg(F.min("Id").alias("lo"), F.max("Id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return once.select(
             F.col("Id").alias("vote_id"), F.col("PostId").alias("post_id"), F.col("CreationDate").alias("created"),
             F.col("CreationDate").alias("high_mark"), F.lit(0).alias("days_late"),
         ).limit(0)
     lo, hi = bounds["lo"], bounds["hi"]
+    ranges = max(1, -(-bounds["n"] // rows_per_range))
     width = max(1, (hi - lo + ranges) // ranges)
     ranged = once.withColumn("range", ((F.col("Id") - F.lit(lo)) / F.lit(width)).cast("bigint"))
     per_range = ranged.groupBy("range").agg(F.max("CreationDate").alias("range_max"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,6 +31,14 @@ from forumflow.sources.raw import table_path
 
 KIND_RANK = {"post": 0, "comment": 1, "vote": 2}
 
+# Time-partitioned sinks use monthly partitions: copies of a row share its
+# month, and a micro-batch of mostly recent rows rewrites only a few months.
+PERIOD = "period"
+
+
+def period_of(c) -> Column:
+    return F.trunc(F.to_date(c), "month")
+
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream over raw table ``name``'s files, with the table's schema.
@@ -61,9 +69,9 @@ def run_to_end(writer: DataStreamWriter, store: TableStore, name: str) -> None:
         raise query.exception()
 
 
-def _merge_sink(store: TableStore, table: str, key, order) -> Callable[[DataFrame, int], None]:
+def _merge_sink(store: TableStore, table: str, key, order, partition_column: str | None = None) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_greatest(store, table, batch, key, order)
+        merge_greatest(store, table, batch, key, order, partition_column=partition_column)
 
     return sink
 
@@ -81,20 +89,24 @@ def vote_tally_sink(store: TableStore, seen: str = "votes_seen", table: str = "v
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("Id", "PostId", "VoteTypeId", utc_day("CreationDate").alias("day"))
-        merge_greatest(store, seen, rows, "Id", [F.col("day").asc()])
-        touched = rows.select("PostId", "day").distinct()
+        rows = batch.select("Id", "PostId", "VoteTypeId", utc_day("CreationDate").alias("day")).withColumn(
+            PERIOD, period_of("day")
+        )
+        merge_greatest(store, seen, rows, "Id", [F.col("day").asc()], partition_column=PERIOD)
+        touched = rows.select("PostId", "day", PERIOD).distinct()
+        periods = [r[0] for r in touched.select(PERIOD).distinct().collect()]
         recount = (
             store.spark.read.parquet(store.path(seen))
-            .join(touched, ["PostId", "day"], "left_semi")
-            .groupBy(F.col("PostId").alias("post_id"), "day")
+            .where(F.col(PERIOD).isin(periods))
+            .join(touched, ["PostId", "day", PERIOD], "left_semi")
+            .groupBy(F.col("PostId").alias("post_id"), "day", PERIOD)
             .agg(
                 F.count(F.lit(1)).alias("votes"),
                 F.count_if(F.col("VoteTypeId") == UP).alias("up"),
                 F.count_if(F.col("VoteTypeId") == DOWN).alias("down"),
             )
         )
-        merge_greatest(store, table, recount, ["post_id", "day"], [F.col("votes").desc()])
+        merge_greatest(store, table, recount, ["post_id", "day"], [F.col("votes").desc()], partition_column=PERIOD)
 
     return sink
 
@@ -104,7 +116,7 @@ def votes_stream_daily_counts_job(spark: SparkSession, source_dir: str, store: T
     store = store or TableStore.for_source(spark, source_dir)
     votes = read_stream(spark, source_dir, "votes")
     run_to_end(votes.writeStream.foreachBatch(vote_tally_sink(store)), store, "vote_daily_counts")
-    return read_merged(store, "vote_daily_counts").select("post_id", "day", "votes", "up", "down")
+    return read_merged(store, "vote_daily_counts", [PERIOD]).select("post_id", "day", "votes", "up", "down")
 
 
 # -- first activity -----------------------------------------------------------
@@ -164,10 +176,12 @@ def comments_stream_dedup_job(spark: SparkSession, source_dir: str, store: Table
     """Stream comments into ``comments_stream`` once per Id, across batches and restarts."""
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
-    comments = decode_binary(read_stream(spark, source_dir, "comments"))
-    writer = comments.writeStream.foreachBatch(_merge_sink(store, "comments_stream", "Id", [F.col("CreationDate").asc()]))
+    comments = decode_binary(read_stream(spark, source_dir, "comments")).withColumn(PERIOD, period_of("CreationDate"))
+    writer = comments.writeStream.foreachBatch(
+        _merge_sink(store, "comments_stream", "Id", [F.col("CreationDate").asc()], partition_column=PERIOD)
+    )
     run_to_end(writer, store, "comments_stream")
-    return read_merged(store, "comments_stream").select(
+    return read_merged(store, "comments_stream", [PERIOD]).select(
         "Id", "PostId", "Score", "Text", "CreationDate", "UserId", "UserDisplayName"
     )
 
@@ -221,12 +235,15 @@ def trending_questions_window_job(
     )
     counts = up.groupBy(F.window("CreationDate", "7 days", "1 day").alias("w"), "PostId").agg(
         F.count(F.lit(1)).alias("up_votes")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "PostId", "up_votes")
+    ).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "PostId", "up_votes",
+        period_of(F.col("w.start")).alias(PERIOD),
+    )
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _merge_sink(store, "trending_counts", ["window_start", "PostId"], [F.col("up_votes").desc()])
+        _merge_sink(store, "trending_counts", ["window_start", "PostId"], [F.col("up_votes").desc()], partition_column=PERIOD)
     )
     run_to_end(writer, store, "trending_counts")
-    table = read_merged(store, "trending_counts")
+    table = read_merged(store, "trending_counts", [PERIOD])
     return rank_table(table)
 
 
