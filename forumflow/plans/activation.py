@@ -143,3 +143,43 @@ def activation_trend_job(spark: SparkSession, source_dir: str, year: int = 2008)
     src = Source(spark, source_dir)
     status = activation_status(src.users, src.posts, src.comments, src.votes)
     return activation_trend(activation_rate(status), year)
+
+
+def _first_of_kind(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    use_utc(spark)
+    src = Source(spark, source_dir)
+    return (
+        first_activity_by_type(src.posts, src.comments, src.votes)
+        .where(F.col("activity_type") == kind)
+        .select("user_id", "first_activity_date", "activity_type")
+    )
+
+
+def first_post_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest post of any type per non-null owner."""
+    return _first_of_kind(spark, source_dir, "post")
+
+
+def first_comment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest comment per non-null user."""
+    return _first_of_kind(spark, source_dir, "comment")
+
+
+def first_vote_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest vote of any type per non-null user."""
+    return _first_of_kind(spark, source_dir, "vote")
+
+
+def earliest_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest activity of any kind per user id."""
+    use_utc(spark)
+    src = Source(spark, source_dir)
+    return activity_rows(src.posts, src.comments, src.votes).groupBy("user_id").agg(
+        F.min("activity_time").alias("first_activity_date")
+    )
+
+
+def user_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's signup month, from their latest snapshot."""
+    use_utc(spark)
+    return user_cohorts(Source(spark, source_dir).users).select("cohort_month", "user_id", "signup_date")

@@ -330,3 +330,22 @@ def revision_metrics_job(spark: SparkSession, source_dir: str, as_of: str = DEFA
 
 def approx_tag_velocity_quantiles_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return tag_velocity_quantiles(_velocity(spark, source_dir, as_of))
+
+
+def explode_tags_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Velocity rows, one per raw tag token (empty and repeated tokens included)."""
+    return explode_tags(_velocity(spark, source_dir, as_of))
+
+
+def top_tags_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """The ``k`` tags with the highest mean answer count (ties to the smaller tag)."""
+    metrics = tag_metrics(_velocity(spark, source_dir, as_of))
+    return metrics.orderBy(F.col("avg_answercount").desc_nulls_last(), F.col("tag")).limit(k).drop("occurrences")
+
+
+def metric_range_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """Minimum and maximum mean velocity over the leaderboard's tags."""
+    top = top_tags_job(spark, source_dir, as_of, k)
+    return top.agg(
+        F.min("avg_engagement_velocity_score").alias("min_value"), F.max("avg_engagement_velocity_score").alias("max_value")
+    )

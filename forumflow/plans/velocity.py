@@ -234,3 +234,24 @@ def post_type_recommendations_job(
     use_utc(spark)
     src = Source(spark, source_dir)
     return post_type_recommendations(src.users, src.posts, as_of, k)
+
+
+def question_age(posts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Latest question versions with ``hours_since_posted`` (exact decimal hours)."""
+    cur = current_posts(posts, ["PostTypeId", "Title", "Tags", "CreationDate", "ViewCount", "AnswerCount", "Score"])
+    return cur.where(post_type_id("PostTypeId") == 1).select(
+        F.col("Id").alias("question_id"), "CreationDate", "Title", "Tags", "ViewCount", "AnswerCount", "Score",
+        hours_since(F.col("CreationDate"), as_of).alias("hours_since_posted"),
+    )
+
+
+def question_age_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return question_age(Source(spark, source_dir).posts, as_of)
+
+
+def velocity_score_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every question with its unrounded velocity (0 when the age is not positive)."""
+    use_utc(spark)
+    aged = question_age(Source(spark, source_dir).posts, as_of)
+    return aged.withColumn("engagement_velocity", velocity(F.col("hours_since_posted"), points()))

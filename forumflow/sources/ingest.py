@@ -157,3 +157,60 @@ def bronze_schema_setup_job(spark: SparkSession, source_dir: str, store: TableSt
         store.declare(name, declared, partition_by)
         rows.extend((name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+# -- single-table operators ------------------------------------------------------
+
+
+def parquet_scan_job(spark: SparkSession, source_dir: str, table: str = "posts") -> DataFrame:
+    """One raw table as the export stores it (schema read from the files)."""
+    return Source(spark, source_dir).table(table)
+
+
+def year_scoped_scan_job(spark: SparkSession, source_dir: str, table: str = "posts", year: int = 2008) -> DataFrame:
+    """A raw table cut to one UTC calendar year; users, badges and links are always whole."""
+    use_utc(spark)
+    raw = Source(spark, source_dir).table(table)
+    return year_filter(table, raw, year) if table in YEAR_SCOPED else raw
+
+
+def binary_to_string_job(spark: SparkSession, source_dir: str, table: str = "posts") -> DataFrame:
+    """A raw table with every binary column decoded to UTF-8 text."""
+    raw = Source(spark, source_dir).table(table)
+    return raw.select(
+        *[utf8_text(f.name).alias(f.name) if isinstance(f.dataType, BinaryType) else F.col(f.name) for f in raw.schema.fields]
+    )
+
+
+def nanos_to_timestamp_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Post history with CreationDate converted from epoch nanoseconds."""
+    use_utc(spark)
+    raw = Source(spark, source_dir).posthistory
+    return raw.withColumn("CreationDate", nanos_to_timestamp("CreationDate"))
+
+
+def table_overwrite_job(
+    spark: SparkSession, source_dir: str, table: str = "users", store: TableStore | None = None
+) -> DataFrame:
+    """Replace a stored table in full with a raw table and return it read back."""
+    store = store or TableStore(spark)
+    return store.overwrite(Source(spark, source_dir).table(table), f"raw_{table}")
+
+
+def year_partitioned_write_job(
+    spark: SparkSession, source_dir: str, table: str = "votes", store: TableStore | None = None
+) -> DataFrame:
+    """Write one bronze table partitioned by event year; returns rows per stored year."""
+    use_utc(spark)
+    store = store or TableStore(spark)
+    load_table(store, table, Source(spark, source_dir).table(table))
+    stored = spark.read.parquet(store.path(table))
+    return stored.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def catalog_scan_job(spark: SparkSession, source_dir: str, table: str = "comments", store: TableStore | None = None) -> DataFrame:
+    """Load one bronze table, then read it back by name through the catalog."""
+    use_utc(spark)
+    store = store or TableStore(spark)
+    load_table(store, table, Source(spark, source_dir).table(table))
+    return spark.read.table(f"{store.database}.{table}")
