@@ -26,12 +26,6 @@ def key_bucket(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def row_hash(df: DataFrame) -> Column:
-    """A hash of the whole row: the last tie-break, so the pick never depends on arrival."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return F.xxhash64(*cols, *[c.isNull() for c in cols])
-
-
 def merge_greatest(
     store: TableStore,
     name: str,
@@ -60,9 +54,10 @@ def merge_greatest(
             F.col(part).isNull() if None in touched else F.lit(False)
         ))
         incoming = current.select(*incoming.columns).unionByName(incoming)
-    ranked = latest_per_key(
-        incoming.withColumn("_row_hash", row_hash(incoming.select(*columns))), key, [*order, F.col("_row_hash").desc()]
-    ).drop("_row_hash")
+    # Versions tied on ``order`` are settled by the greatest row, column by
+    # column (nulls lowest), so the pick never depends on arrival order.
+    settle = [F.col(f"`{c}`").desc_nulls_last() for c in columns]
+    ranked = latest_per_key(incoming, key, [*order, *settle])
     # Cut lineage from the files about to be replaced.
     checkpoint_dir(spark)
     merged = ranked.checkpoint(eager=True)

@@ -47,7 +47,10 @@ def current_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Dat
     needed = ["Id", "LastActivityDate", "Score", "ViewCount"]
     wanted = list(columns) if columns is not None else posts.columns
     cols = list(dict.fromkeys(["Id", *wanted, *needed]))
-    latest = latest_per_key(posts.select(*cols), "Id", post_version_order())
+    # Versions tied on the version order are settled by the greatest value of
+    # the requested columns, in order (nulls lowest): deterministic results.
+    settle = [F.col(c).desc_nulls_last() for c in wanted]
+    latest = latest_per_key(posts.select(*cols), "Id", [*post_version_order(), *settle])
     return latest.select(*dict.fromkeys(["Id", *wanted]))
 
 
@@ -56,7 +59,8 @@ def current_users(users: DataFrame, columns: Sequence[str] | None = None) -> Dat
     needed = ["Id", "LastAccessDate", "Reputation", "Views"]
     wanted = list(columns) if columns is not None else users.columns
     cols = list(dict.fromkeys(["Id", *wanted, *needed]))
-    latest = latest_per_key(users.select(*cols), "Id", user_version_order())
+    settle = [F.col(c).desc_nulls_last() for c in wanted]
+    latest = latest_per_key(users.select(*cols), "Id", [*user_version_order(), *settle])
     return latest.select(*dict.fromkeys(["Id", *wanted]))
 
 
