@@ -15,57 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from forumflow.functions import parent_id, post_type_id, utc_day, whole_number
+from forumflow.functions import parent_id, post_type_id, utc_day
 from forumflow.plans.velocity import DEFAULT_AS_OF, engagement_velocity
 from forumflow.session import use_utc
 from forumflow.sources import SOURCE_TABLES, Source, TableStore
 from forumflow.sources.ingest import load_table
 from forumflow.sources.lookups import history_type_ids
-from forumflow.sources.schemas import expected_schema
-
-# -- schema -----------------------------------------------------------------
-
-
-def _fails_cast(c: Column, expected: str) -> Column:
-    """True when a non-null value does not read as ``expected`` after trimming."""
-    if expected in ("tinyint", "smallint", "int", "bigint"):
-        return c.isNotNull() & whole_number(c, expected).isNull()
-    text = F.trim(c.cast("string"))
-    return c.isNotNull() & text.try_cast(expected).isNull()
-
-
-def schema_check(name: str, df: DataFrame) -> DataFrame:
-    """Per column of one table: expected and actual type, status and failed casts."""
-    spark = df.sparkSession
-    expected = {f.name: f.dataType.simpleString() for f in expected_schema(name).fields}
-    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    order = list(expected) + [c for c in actual if c not in expected]
-    mismatched = [c for c in order if c in expected and c in actual and expected[c] != actual[c]]
-    failed = {}
-    if mismatched:
-        row = df.agg(
-            *[F.count_if(_fails_cast(F.col(f"`{c}`"), expected[c])).alias(c) for c in mismatched]
-        ).first()
-        failed = {c: row[c] for c in mismatched}
-    rows = []
-    for c in order:
-        e, a = expected.get(c), actual.get(c)
-        status = "missing" if a is None else "unexpected" if e is None else "ok" if e == a else "type_mismatch"
-        rows.append((name, c, e, a, status, int(failed.get(c, 0))))
-    return spark.createDataFrame(
-        rows,
-        "table_name string, column_name string, expected_type string, actual_type string, "
-        "status string, failed_casts bigint",
-    )
-
-
-def dq_schema(src: Source, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
-    frames = [schema_check(name, src.table(name)) for name in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
+from forumflow.sources.validation import dq_schema
 
 # -- null keys --------------------------------------------------------------
 
@@ -127,8 +83,8 @@ RELATIONS = (
 )
 
 
-def reference_counts(src: Source) -> DataFrame:
-    """``(relation, parent, ref, rows, has_parent)`` per distinct non-null reference.
+def child_references(src: Source) -> DataFrame:
+    """``(relation, parent, child_id, ref)`` for every child row with a non-null reference.
 
     ``ref`` is null for ParentId text that is not a number (always an orphan).
     """
@@ -139,12 +95,20 @@ def reference_counts(src: Source) -> DataFrame:
         refs.append(
             src.table(child)
             .where(c.isNotNull())
-            .select(F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"), ref.alias("ref"))
+            .select(
+                F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"),
+                F.col("Id").alias("child_id"), ref.alias("ref"),
+            )
         )
     union = refs[0]
     for r in refs[1:]:
         union = union.unionByName(r)
-    counted = union.groupBy("relation", "parent", "ref").agg(F.count(F.lit(1)).alias("rows"))
+    return union
+
+
+def reference_counts(src: Source) -> DataFrame:
+    """``(relation, parent, ref, rows, has_parent)`` per distinct non-null reference."""
+    counted = child_references(src).groupBy("relation", "parent", "ref").agg(F.count(F.lit(1)).alias("rows"))
     parents = (
         src.users.select(F.lit("users").alias("parent"), F.col("Id").alias("ref"))
         .unionByName(src.posts.select(F.lit("posts").alias("parent"), F.col("Id").alias("ref")))
@@ -160,15 +124,20 @@ def reference_counts(src: Source) -> DataFrame:
 def dq_referential_integrity(src: Source, store: TableStore | None = None) -> DataFrame:
     """Per relation: child rows with a reference and those naming no parent.
 
-    With a ``store``, the orphan references are written to ``dq_orphans``
-    as ``(relation, orphan_ref, rows)``.
+    With a ``store``, the orphan child rows are written to ``dq_orphans``
+    as ``(relation, child_id, orphan_ref)``: the (few) orphan references are
+    joined back to the child rows, so only those rows are kept.
     """
     counts = reference_counts(src)
     if store is not None:
-        orphans = counts.where(~F.col("has_parent")).select(
-            "relation", F.col("ref").alias("orphan_ref"), "rows"
-        )
-        store.overwrite(orphans, "dq_orphans")
+        orphan_refs = counts.where(~F.col("has_parent")).select("relation", F.col("ref").alias("orphan_ref"))
+        refs = child_references(src)
+        rows = refs.join(
+            orphan_refs,
+            (refs["relation"] == orphan_refs["relation"]) & refs["ref"].eqNullSafe(orphan_refs["orphan_ref"]),
+            "left_semi",
+        ).select("relation", "child_id", F.col("ref").alias("orphan_ref"))
+        store.overwrite(rows, "dq_orphans")
     return counts.groupBy("relation").agg(
         F.sum("rows").cast("bigint").alias("checked"),
         F.sum(F.when(~F.col("has_parent"), F.col("rows")).otherwise(0)).cast("bigint").alias("orphans"),

@@ -160,11 +160,16 @@ def post_type_recommendations(
     )
     owners = cur_users.select(F.col("user_id").alias("OwnerUserId"), "segment")
     pv = post_velocity(posts, as_of)
+    # Sum and count per (owner, type) before joining owners to segments: an
+    # owner holding a large share of all posts becomes a handful of rows.
+    per_owner = pv.groupBy("OwnerUserId", "post_type_id").agg(
+        F.sum("velocity").alias("v_sum"), F.count(F.lit(1)).alias("v_n")
+    )
     seg_means = (
-        pv.join(owners, "OwnerUserId")
+        per_owner.join(owners, "OwnerUserId")
         .where(F.col("segment").isNotNull())
         .groupBy("segment", "post_type_id")
-        .agg(F.avg("velocity").alias("mean_velocity"))
+        .agg((F.sum("v_sum") / F.sum("v_n")).alias("mean_velocity"))
     )
     seg_rank = F.row_number().over(
         Window.partitionBy("segment").orderBy(F.col("mean_velocity").desc(), F.col("post_type_id"))
@@ -174,8 +179,8 @@ def post_type_recommendations(
     )
     global_rank = F.row_number().over(Window.orderBy(F.col("mean_velocity").desc(), F.col("post_type_id")))
     global_top = (
-        pv.groupBy("post_type_id")
-        .agg(F.avg("velocity").alias("mean_velocity"))
+        per_owner.groupBy("post_type_id")
+        .agg((F.sum("v_sum") / F.sum("v_n")).alias("mean_velocity"))
         .withColumn("rank", global_rank)
         .where(F.col("rank") <= k)
         .select(F.lit(None).cast("string").alias("segment"), F.lit(False).alias("from_segment"), "rank", "post_type_id")

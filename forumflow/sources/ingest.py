@@ -25,6 +25,7 @@ from forumflow.functions import nanos_to_timestamp, post_type_id, utf8_text
 from forumflow.session import use_utc
 from forumflow.sources.raw import SOURCE_TABLES, Source
 from forumflow.sources.tables import TableStore
+from forumflow.sources.validation import dq_schema
 
 PARTITION_COLUMN = "event_year"
 
@@ -102,11 +103,21 @@ def load_table(store: TableStore, name: str, raw: DataFrame) -> DataFrame:
 
 
 def bronze_ingest(
-    spark: SparkSession, source_dir: str, store: TableStore, tables: Sequence[str] = SOURCE_TABLES
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore,
+    tables: Sequence[str] = SOURCE_TABLES,
+    check_schema: bool = True,
 ) -> list[tuple[str, int, int, int]]:
-    """Load each raw table into bronze; returns (table, read, written, binary columns)."""
+    """Load each raw table into bronze; returns (table, read, written, binary columns).
+
+    With ``check_schema`` the raw schemas are validated first and the
+    results replace the ``dq_schema`` check table.
+    """
     use_utc(spark)
     src = Source(spark, source_dir)
+    if check_schema:
+        store.overwrite(dq_schema(src, tables), "dq_schema")
     report = []
     for name in tables:
         raw = src.table(name)

@@ -13,7 +13,6 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from forumflow.plans import activity, links, posts, quality, tags
 from forumflow.plans.velocity import engagement_velocity
