@@ -13,14 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 SOURCE_TABLES = ("posts", "users", "comments", "votes", "badges", "postlinks", "posthistory")
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of raw table ``name`` under ``source_dir``."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+def table_path(source_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of raw table ``name`` under ``source_dir``.
+
+    The table is ``<source_dir>/<name>.parquet`` (a file or a folder); with a
+    session, a plain ``<source_dir>/<name>`` folder is used when that is what
+    exists.
+    """
+    base = source_dir.rstrip("/")
+    path = f"{base}/{name}.parquet"
+    if spark is not None and not _exists(spark, path) and _exists(spark, f"{base}/{name}"):
+        return f"{base}/{name}"
+    return path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Lazily scan one raw table."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spark.read.parquet(table_path(source_dir, name, spark))
 
 
 class Source:

@@ -41,9 +41,12 @@ class TableStore:
         runs; keying their folder by the source location keeps two feeds
         (say, a test extract and production) from merging into each other.
         """
+        from forumflow import __version__
+
         base = cls(spark, database)
         feed = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, database, f"{base.root}/feeds/{feed}")
+        # The layout version keeps state written by an older table layout apart.
+        return cls(spark, database, f"{base.root}/feeds/{feed}-v{__version__}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

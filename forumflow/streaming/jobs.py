@@ -46,7 +46,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigg
     A table stored as a folder is streamed as that folder; a table stored as
     one file is streamed from its parent folder, filtered to its file name.
     """
-    path = table_path(source_dir, name)
+    path = table_path(source_dir, name, spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     jvm = spark.sparkContext._jvm
