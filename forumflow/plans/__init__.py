@@ -6,15 +6,22 @@ write it first and return it read back. The core logic of every job is a
 plain DataFrame transform in the same module, so pipelines can compose the
 transforms over bronze or silver tables instead of raw files.
 
-Reference SQL for DuckDB lives beside the modules as ``<query>.sql``; the
-test suite runs it over the same Parquet files and compares results.
+Reference SQL for DuckDB lives beside the modules as ``<query>.sql`` (in
+``forumflow.streaming`` for the streaming jobs); the test suite runs it over
+the same Parquet files and compares results.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_SQL_PACKAGES = ("forumflow.plans", "forumflow.streaming")
+
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement stating what query ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for package in _SQL_PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise KeyError(f"no reference SQL for {name}")
