@@ -211,11 +211,17 @@ def table_overwrite_job(
 def year_partitioned_write_job(
     spark: SparkSession, source_dir: str, table: str = "votes", store: TableStore | None = None
 ) -> DataFrame:
-    """Write one bronze table partitioned by event year; returns rows per stored year."""
+    """Write one table's bronze rows partitioned by event year; returns rows per stored year.
+
+    The copy is stored as ``<table>_by_year``, apart from the bronze table
+    itself, so its result never depends on other loads.
+    """
     use_utc(spark)
     store = store or TableStore(spark)
-    load_table(store, table, Source(spark, source_dir).table(table))
-    stored = spark.read.parquet(store.path(table))
+    target = f"{table}_by_year"
+    bronze, partition_by = with_partition(table, to_bronze(table, Source(spark, source_dir).table(table)))
+    store.overwrite(bronze, target, partition_by)
+    stored = spark.read.parquet(store.path(target))
     return stored.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
