@@ -62,7 +62,7 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-7,
     max_iterations: int = 500,
     checkpoint_every: int = 5,
 ) -> DataFrame:
@@ -70,7 +70,9 @@ def pagerank(
 
     Repeated edges count once and self-links are dropped. Rank held by nodes
     without out-edges is spread evenly over all nodes. Iterates until the
-    largest absolute change falls below ``tolerance``.
+    largest relative change of any rank falls below ``tolerance``; the
+    remaining error is then within about ``tolerance * d / (1 - d)``
+    relative, whatever the node count.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v")).distinct()
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
@@ -96,7 +98,7 @@ def pagerank(
             "node", "has_out", "rank", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("new_rank")
         )
         nxt = _cut(nxt) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        delta = nxt.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+        delta = nxt.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("new_rank"))).first()[0]
         state = nxt.select("node", "has_out", F.col("new_rank").alias("rank"))
         if delta is not None and delta < tolerance:
             break
