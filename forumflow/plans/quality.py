@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -124,23 +125,31 @@ def reference_counts(src: Source) -> DataFrame:
 def dq_referential_integrity(src: Source, store: TableStore | None = None) -> DataFrame:
     """Per relation: child rows with a reference and those naming no parent.
 
-    With a ``store``, the orphan child rows are written to ``dq_orphans``
-    as ``(relation, child_id, orphan_ref)``: the (few) orphan references are
-    joined back to the child rows, so only those rows are kept.
+    The distinct-reference counts are persisted once and feed both the
+    13-row summary (computed eagerly) and, with a ``store``, the orphan side
+    table ``dq_orphans`` of ``(relation, child_id, orphan_ref)``: the (few)
+    orphan references are joined back to the child rows, so only those rows
+    are kept.
     """
-    counts = reference_counts(src)
-    if store is not None:
-        orphan_refs = counts.where(~F.col("has_parent")).select("relation", F.col("ref").alias("orphan_ref"))
-        refs = child_references(src)
-        rows = refs.join(
-            orphan_refs,
-            (refs["relation"] == orphan_refs["relation"]) & refs["ref"].eqNullSafe(orphan_refs["orphan_ref"]),
-            "left_semi",
-        ).select("relation", "child_id", F.col("ref").alias("orphan_ref"))
-        store.overwrite(rows, "dq_orphans")
-    return counts.groupBy("relation").agg(
-        F.sum("rows").cast("bigint").alias("checked"),
-        F.sum(F.when(~F.col("has_parent"), F.col("rows")).otherwise(0)).cast("bigint").alias("orphans"),
+    counts = reference_counts(src).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = counts.groupBy("relation").agg(
+            F.sum("rows").cast("bigint").alias("checked"),
+            F.sum(F.when(~F.col("has_parent"), F.col("rows")).otherwise(0)).cast("bigint").alias("orphans"),
+        ).collect()
+        if store is not None:
+            orphan_refs = counts.where(~F.col("has_parent")).select("relation", F.col("ref").alias("orphan_ref"))
+            refs = child_references(src)
+            rows = refs.join(
+                orphan_refs,
+                (refs["relation"] == orphan_refs["relation"]) & refs["ref"].eqNullSafe(orphan_refs["orphan_ref"]),
+                "left_semi",
+            ).select("relation", "child_id", F.col("ref").alias("orphan_ref"))
+            store.overwrite(rows, "dq_orphans")
+    finally:
+        counts.unpersist()
+    return src.spark.createDataFrame(
+        [tuple(r) for r in summary], "relation string, checked bigint, orphans bigint"
     )
 
 
