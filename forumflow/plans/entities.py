@@ -64,10 +64,6 @@ def current_users(users: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return latest.select(*dict.fromkeys(["Id", *wanted]))
 
 
-def with_post_type(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("post_type_id", post_type_id("PostTypeId"))
-
-
 def typed_current_posts(posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Latest post versions with ``post_type_id`` and ``question_id`` (an answer's parent).
 
@@ -86,16 +82,6 @@ def current_questions(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cur.where(post_type_id("PostTypeId") == QUESTION).select(*dict.fromkeys(["Id", *columns]))
 
 
-def current_answers(posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Latest version of every answer, with ``question_id`` from ParentId."""
-    cur = current_posts(posts, list(dict.fromkeys([*columns, "PostTypeId", "ParentId"])))
-    return (
-        cur.where(post_type_id("PostTypeId") == ANSWER)
-        .withColumn("question_id", parent_id("ParentId"))
-        .select(*dict.fromkeys(["Id", "question_id", *columns]))
-    )
-
-
 def activity_rows(posts: DataFrame, comments: DataFrame, votes: DataFrame, with_kind: bool = False) -> DataFrame:
     """Every post, comment and vote row with a non-null user.
 

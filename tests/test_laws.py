@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
-from forumflow.plans import activity, links, posts, quality, tags
+from forumflow.plans import activity, links, posts, quality, reference_sql, tags, votes
 from forumflow.plans.velocity import engagement_velocity
 from forumflow.sources import Source, TableStore
 from forumflow.sources.ingest import bronze_ingest_job, year_scoped_ingest_job
@@ -273,3 +273,9 @@ def test_schema_check_flags_text_columns(spark, dataset):
     raw = read(dataset, "posts").PostTypeId.dropna().str.strip()
     assert pt.failed_casts == int((~raw.str.fullmatch(r"[+-]?[0-9]+")).sum())
     assert got[("votes", "Id")].status == "ok"
+
+
+def test_batch_trending_equals_its_reference_sql(spark, dataset, duck_cache):
+    df = votes.trending_questions_batch_job(spark, dataset)
+    expected = rows_of_duck(duck_cache(dataset), reference_sql("trending_questions_window"), df.columns)
+    assert_same_rows(rows_of_spark(df), expected, df.columns)
