@@ -106,10 +106,12 @@ def user_first_activity_by_type_job(spark: SparkSession, source_dir: str) -> Dat
     )
 
 
-def user_activation_status_job(spark: SparkSession, source_dir: str, window_days: int = 30) -> DataFrame:
+def user_activation_status_job(
+    spark: SparkSession, source_dir: str, window_days: int = 30, after_signup_only: bool = False
+) -> DataFrame:
     use_utc(spark)
     src = Source(spark, source_dir)
-    return activation_status(src.users, src.posts, src.comments, src.votes, window_days)
+    return activation_status(src.users, src.posts, src.comments, src.votes, window_days, after_signup_only)
 
 
 def activation_rate_job(
@@ -118,11 +120,15 @@ def activation_rate_job(
     window_days: int = 30,
     store: TableStore | None = None,
     table_name: str = "activation_rate",
+    after_signup_only: bool = False,
 ) -> DataFrame:
-    """Gold table ``activation_rate``: written in full, then returned."""
+    """Gold table ``activation_rate``: written in full, then returned.
+
+    ``after_signup_only`` ignores activity dated before the signup.
+    """
     use_utc(spark)
     src = Source(spark, source_dir)
-    status = activation_status(src.users, src.posts, src.comments, src.votes, window_days)
+    status = activation_status(src.users, src.posts, src.comments, src.votes, window_days, after_signup_only)
     flag = status.columns[-1]
     rate = activation_rate(status, flag)
     store = store or TableStore(spark)
