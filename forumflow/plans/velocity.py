@@ -96,21 +96,19 @@ def engagement_velocity(
 
 
 def post_velocity(posts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Latest version of every post of a listed type with its unrounded velocity.
+    """Latest version of every post of a listed type with its velocity.
 
-    Columns ``Id, OwnerUserId, post_type_id, velocity``; velocity is 0 when
-    the age is not positive.
+    Columns ``Id, OwnerUserId, post_type_id, velocity``. Here hours are the
+    exact quotient of whole seconds by 3600 (a double), and velocity is 0
+    when the age is not positive.
     """
     cur = current_posts(posts, ["PostTypeId", "OwnerUserId", "CreationDate", "ViewCount", "AnswerCount", "Score"])
     typed = cur.withColumn("post_type_id", post_type_id("PostTypeId")).where(
         F.col("post_type_id").between(1, len(POST_TYPES))
     )
-    return typed.select(
-        "Id",
-        "OwnerUserId",
-        "post_type_id",
-        velocity(hours_since(F.col("CreationDate"), as_of), points()).alias("velocity"),
-    )
+    seconds = F.unix_timestamp(as_of_column(as_of)) - F.unix_timestamp("CreationDate")
+    rate = F.when(seconds > 0, points().cast("double") * 3600.0 / seconds.cast("double")).otherwise(F.lit(0.0))
+    return typed.select("Id", "OwnerUserId", "post_type_id", rate.alias("velocity"))
 
 
 def post_type_velocity(posts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
