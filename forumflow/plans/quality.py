@@ -23,6 +23,7 @@ from forumflow.sources import SOURCE_TABLES, Source, TableStore
 from forumflow.sources.ingest import load_table
 from forumflow.sources.lookups import history_type_ids
 from forumflow.sources.validation import dq_schema
+from forumflow.operators.local import small_frame
 
 # -- null keys --------------------------------------------------------------
 
@@ -148,9 +149,7 @@ def dq_referential_integrity(src: Source, store: TableStore | None = None) -> Da
             store.overwrite(rows, "dq_orphans")
     finally:
         counts.unpersist()
-    return src.spark.createDataFrame(
-        [tuple(r) for r in summary], "relation string, checked bigint, orphans bigint"
-    )
+    return small_frame(src.spark, [tuple(r) for r in summary], "relation string, checked bigint, orphans bigint")
 
 
 # -- outliers and anomalies -------------------------------------------------
@@ -441,7 +440,7 @@ def dq_run_report_job(
         run_at = dt.datetime.fromisoformat(run_at)
     failures = dq_run_report(Source(spark, source_dir), run_at)
     rows = [(name, n, n == 0, run_at) for name, n in failures]
-    report = spark.createDataFrame(rows, "check_name string, failures bigint, passed boolean, run_at timestamp")
+    report = small_frame(spark, rows, "check_name string, failures bigint, passed boolean, run_at timestamp")
     run_key = run_at.strftime("%Y%m%dT%H%M%S%f")
     store.replace_partitions(report.withColumn("run_key", F.lit(run_key)), "dq_history", ["run_key"])
     history = store.read("dq_history")

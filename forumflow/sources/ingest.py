@@ -26,6 +26,7 @@ from forumflow.session import use_utc
 from forumflow.sources.raw import SOURCE_TABLES, Source
 from forumflow.sources.tables import TableStore
 from forumflow.sources.validation import dq_schema
+from forumflow.operators.local import small_frame
 
 PARTITION_COLUMN = "event_year"
 
@@ -131,7 +132,8 @@ def bronze_ingest_job(spark: SparkSession, source_dir: str, store: TableStore |
     """Load all seven raw tables into bronze and report the row counts."""
     store = store or TableStore(spark)
     report = bronze_ingest(spark, source_dir, store)
-    return spark.createDataFrame(
+    return small_frame(
+        spark,
         report, "table_name string, rows_read bigint, rows_written bigint, binary_columns int"
     )
 
@@ -149,7 +151,7 @@ def year_scoped_ingest_job(
         if name in YEAR_SCOPED:
             raw = year_filter(name, raw, year)
         report.append((name, load_table(store, name, raw).count()))
-    return spark.createDataFrame(report, "table_name string, rows_written bigint")
+    return small_frame(spark, report, "table_name string, rows_written bigint")
 
 
 def bronze_schema_setup_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -167,7 +169,7 @@ def bronze_schema_setup_job(spark: SparkSession, source_dir: str, store: TableSt
             partition_by = (PARTITION_COLUMN,)
         store.declare(name, declared, partition_by)
         rows.extend((name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields))
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+    return small_frame(spark, rows, "table_name string, position int, column_name string, data_type string")
 
 
 # -- single-table operators ------------------------------------------------------

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forumflow.operators.local import small_frame
+
 DEFAULT_DATABASE = "forumflow"
 
 
@@ -99,7 +101,7 @@ class TableStore:
         overwriting it with an empty frame of the schema.
         """
         self.create_database()
-        empty = self.spark.createDataFrame([], schema)
+        empty = small_frame(self.spark, [], schema)
         writer = empty.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.functions import whole_number
+from forumflow.operators.local import small_frame
 from forumflow.sources.raw import SOURCE_TABLES, Source
 from forumflow.sources.schemas import expected_schema
 
@@ -20,9 +21,18 @@ def _fails_cast(c: Column, expected: str) -> Column:
     return c.isNotNull() & text.try_cast(expected).isNull()
 
 
-def schema_check(name: str, df: DataFrame) -> DataFrame:
-    """Per column of one table: expected and actual type, status and failed casts."""
-    spark = df.sparkSession
+SCHEMA_REPORT = (
+    "table_name string, column_name string, expected_type string, actual_type string, "
+    "status string, failed_casts bigint"
+)
+
+
+def schema_rows(name: str, df: DataFrame) -> list[tuple]:
+    """Per column of one table: expected and actual type, status and failed casts.
+
+    Types come from the schemas alone; only columns whose types differ are
+    scanned, in one aggregate over the table.
+    """
     expected = {f.name: f.dataType.simpleString() for f in expected_schema(name).fields}
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     order = list(expected) + [c for c in actual if c not in expected]
@@ -38,16 +48,10 @@ def schema_check(name: str, df: DataFrame) -> DataFrame:
         e, a = expected.get(c), actual.get(c)
         status = "missing" if a is None else "unexpected" if e is None else "ok" if e == a else "type_mismatch"
         rows.append((name, c, e, a, status, int(failed.get(c, 0))))
-    return spark.createDataFrame(
-        rows,
-        "table_name string, column_name string, expected_type string, actual_type string, "
-        "status string, failed_casts bigint",
-    )
+    return rows
 
 
 def dq_schema(src: Source, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
-    frames = [schema_check(name, src.table(name)) for name in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Schema validation of the raw tables: one row per (table, column)."""
+    rows = [r for name in tables for r in schema_rows(name, src.table(name))]
+    return small_frame(src.spark, rows, SCHEMA_REPORT)
