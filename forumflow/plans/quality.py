@@ -88,23 +88,35 @@ RELATIONS = (
 def child_references(src: Source) -> DataFrame:
     """``(relation, parent, child_id, ref)`` for every child row with a non-null reference.
 
-    ``ref`` is null for ParentId text that is not a number (always an orphan).
+    Each child table is scanned once: its reference columns fan out into
+    one row per relation with ``explode``. ``ref`` is null for ParentId text
+    that is not a number (always an orphan).
     """
-    refs = []
+    by_child: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in RELATIONS:
-        c = F.col(column)
-        ref = parent_id(c) if column == "ParentId" else c
-        refs.append(
-            src.table(child)
-            .where(c.isNotNull())
-            .select(
-                F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"),
-                F.col("Id").alias("child_id"), ref.alias("ref"),
+        by_child.setdefault(child, []).append((column, parent))
+    parts = []
+    for child, relations in by_child.items():
+        entries = [
+            F.when(
+                F.col(column).isNotNull(),
+                F.struct(
+                    F.lit(f"{child}.{column}").alias("relation"),
+                    F.lit(parent).alias("parent"),
+                    (parent_id(column) if column == "ParentId" else F.col(column)).alias("ref"),
+                ),
             )
+            for column, parent in relations
+        ]
+        parts.append(
+            src.table(child)
+            .select(F.col("Id").alias("child_id"), F.explode(F.array(*entries)).alias("r"))
+            .where(F.col("r").isNotNull())
+            .select("r.relation", "r.parent", "child_id", "r.ref")
         )
-    union = refs[0]
-    for r in refs[1:]:
-        union = union.unionByName(r)
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
     return union
 
 
