@@ -27,15 +27,6 @@ def signups(users: DataFrame) -> DataFrame:
     )
 
 
-def activity_offsets(users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
-    """``(user_id, offset)``: days from signup date to each distinct activity day."""
-    return (
-        activity_days(posts, comments, votes)
-        .join(signups(users), "user_id")
-        .select("user_id", F.datediff("day", "signup_day").alias("offset"))
-    )
-
-
 def retention_status(
     users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -44,16 +35,17 @@ def retention_status(
     Eligible users activated by day 30 (earlier days count) and had 60 full
     days of observation before ``as_of``.
     """
-    per_user = activity_offsets(users, posts, comments, votes).groupBy("user_id").agg(
-        F.min("offset").alias("first_offset"),
-        F.max(F.col("offset").between(31, 60)).alias("retained"),
+    su = signups(users)
+    per_user = (
+        activity_days(posts, comments, votes)
+        .join(su, "user_id")
+        .withColumn("offset", F.datediff("day", "signup_day"))
+        .groupBy("user_id", "signup", "signup_day")
+        .agg(F.min("offset").alias("first_offset"), F.max(F.col("offset").between(31, 60)).alias("retained"))
     )
     as_of_day = F.to_date(F.to_timestamp(F.lit(as_of)))
-    return (
-        signups(users)
-        .join(per_user, "user_id")
-        .where((F.col("first_offset") <= 30) & (F.date_add("signup_day", 60) <= as_of_day))
-        .select("user_id", "signup", month_start("signup").alias("cohort_month"), "retained")
+    return per_user.where((F.col("first_offset") <= 30) & (F.date_add("signup_day", 60) <= as_of_day)).select(
+        "user_id", "signup", month_start("signup").alias("cohort_month"), "retained"
     )
 
 

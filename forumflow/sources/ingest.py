@@ -16,6 +16,7 @@ tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,7 @@ def bronze_ingest(
     store: TableStore,
     tables: Sequence[str] = SOURCE_TABLES,
     check_schema: bool = True,
+    parallelism: int = 4,
 ) -> list[tuple[str, int, int, int]]:
     """Load each raw table into bronze; returns (table, read, written, binary columns).
 
@@ -119,12 +121,23 @@ def bronze_ingest(
     src = Source(spark, source_dir)
     if check_schema:
         store.overwrite(dq_schema(src, tables), "dq_schema")
-    report = []
-    for name in tables:
+
+    def load(name: str) -> tuple[str, int, int, int, StructType, tuple[str, ...]]:
         raw = src.table(name)
         binary = sum(isinstance(f.dataType, BinaryType) for f in raw.schema.fields)
-        written = load_table(store, name, raw)
-        report.append((name, raw.count(), written.count(), binary))
+        bronze, partition_by = with_partition(name, to_bronze(name, raw))
+        store.write(bronze, name, partition_by)
+        written = spark.read.parquet(store.path(name)).count()
+        return name, raw.count(), written, binary, bronze.schema, partition_by
+
+    # The tables are independent, so their loads run as concurrent Spark
+    # jobs; catalog entries are then registered one at a time.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        loaded = list(pool.map(load, tables))
+    report = []
+    for name, read, written, binary, schema, partition_by in loaded:
+        store.register(name, schema, partition_by)
+        report.append((name, read, written, binary))
     return report
 
 

@@ -63,12 +63,16 @@ class TableStore:
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace table ``name`` in full with ``df`` and return it read back."""
+        self.write(df, name, partition_by)
+        self.register(name, df.schema, partition_by)
+        return self.read(name, df.schema, partition_by)
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace the data of table ``name`` in full, without touching the catalog."""
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        self.register(name, df.schema, partition_by)
-        return self.read(name, df.schema, partition_by)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``df`` holds rows for.
