@@ -18,6 +18,7 @@ from forumflow.operators.latest import latest_per_key
 QUESTION = 1
 ANSWER = 2
 
+
 def post_version_order():
     """Posts: the latest version of an Id has the greatest LastActivityDate,
     then the greatest Score, then the greatest ViewCount (null lowest)."""
