@@ -7,15 +7,15 @@ plain DataFrame transform in the same module, so pipelines can compose the
 transforms over bronze or silver tables instead of raw files.
 
 Reference SQL for DuckDB lives beside the modules as ``<query>.sql`` (in
-``forumflow.streaming`` for the streaming jobs); the test suite runs it over
-the same Parquet files and compares results.
+``forumflow.streaming`` and ``forumflow.sources`` for the jobs kept there);
+the test suite runs it over the same Parquet files and compares results.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SQL_PACKAGES = ("forumflow.plans", "forumflow.streaming")
+_SQL_PACKAGES = ("forumflow.plans", "forumflow.streaming", "forumflow.sources")
 
 
 def reference_sql(name: str) -> str:
