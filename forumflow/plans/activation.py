@@ -135,6 +135,14 @@ def activation_rate_job(
     return store.overwrite(rate, table_name)
 
 
+def monthly_activation(spark: SparkSession, source_dir: str, window_days: int = 30) -> DataFrame:
+    """Monthly cohort activation computed from the raw tables, without storing it."""
+    use_utc(spark)
+    src = Source(spark, source_dir)
+    status = activation_status(src.users, src.posts, src.comments, src.votes, window_days)
+    return activation_rate(status, status.columns[-1])
+
+
 def activation_rate_7d_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 7-day variant of activation (the primary KPI in the project goals)."""
     use_utc(spark)
