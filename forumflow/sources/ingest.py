@@ -154,9 +154,13 @@ def bronze_ingest_job(spark: SparkSession, source_dir: str, store: TableStore |
 def year_scoped_ingest_job(
     spark: SparkSession, source_dir: str, year: int = 2008, store: TableStore | None = None
 ) -> DataFrame:
-    """Load one calendar year of posts, comments, votes and history, and all users, badges and links."""
+    """Load one calendar year of posts, comments, votes and history, and all users, badges and links.
+
+    By default the tables go to their own database (``forumflow_year``), so
+    a one-year extract never replaces the full bronze tables.
+    """
     use_utc(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore(spark, database="forumflow_year")
     src = Source(spark, source_dir)
     report = []
     for name in SOURCE_TABLES:
