@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from forumflow.functions import nanos_to_timestamp, post_type_id, split_tags
 from forumflow.operators.scaling import minmax_scale
 from forumflow.plans.activation import activation_rate, activation_status
+from forumflow.plans.activity import sessionize
+from forumflow.plans.quality import zscore_outliers
 from forumflow.plans.silver import fact_posts
 from forumflow.plans.tags import tag_leaderboard, tag_metrics
 from forumflow.plans.velocity import engagement_velocity
+from forumflow.plans.votes import late_votes
 
 T = dt.datetime
 POSTS = (
@@ -142,3 +145,55 @@ def test_nanoseconds_truncate_to_microseconds(spark):
     df = spark.createDataFrame([(1600000000999999999,)], "ns bigint")
     (row,) = df.select(nanos_to_timestamp("ns").alias("t")).collect()
     assert row.t == T(2020, 9, 13, 12, 26, 40, 999999)
+
+
+def test_session_gap_boundaries(spark):
+    base = T(2020, 3, 1, 23, 40, 0)
+    events = spark.createDataFrame(
+        [
+            (1, base, 1),
+            (1, base, 0),  # equal times share a session
+            (1, base + dt.timedelta(minutes=30), 0),  # exactly 30 minutes: same session
+            (1, base + dt.timedelta(minutes=60, microseconds=1), 1),  # just over: new session, after midnight
+            (1, base + dt.timedelta(minutes=75), 0),
+            (2, base, 1),
+        ],
+        "user_id bigint, t timestamp, is_post int",
+    )
+    got = sorted((r.user_id, r.session_start, r.session_end, r.events, r.posts) for r in sessionize(events).collect())
+    assert got == [
+        (1, base, base + dt.timedelta(minutes=30), 3, 1),
+        (1, base + dt.timedelta(minutes=60, microseconds=1), base + dt.timedelta(minutes=75), 2, 1),
+        (2, base, base, 1, 1),
+    ]
+
+
+def test_session_stitched_across_midnight(spark):
+    events = spark.createDataFrame(
+        [(1, T(2020, 3, 1, 23, 50), 1), (1, T(2020, 3, 2, 0, 10), 0), (1, T(2020, 3, 2, 0, 35), 0)],
+        "user_id bigint, t timestamp, is_post int",
+    )
+    (row,) = sessionize(events).collect()
+    assert (row.session_start, row.session_end, row.events) == (T(2020, 3, 1, 23, 50), T(2020, 3, 2, 0, 35), 3)
+
+
+def test_late_vote_threshold(spark):
+    votes = spark.createDataFrame(
+        [
+            (1, 10, T(2020, 1, 10)),
+            (2, 10, T(2020, 1, 8)),  # exactly two days before the high mark: not late
+            (3, 11, T(2020, 1, 7)),  # three days before: late
+            (3, 11, T(2020, 1, 7)),  # a copy counts once
+            (4, 12, T(2020, 1, 12)),
+        ],
+        "Id bigint, PostId bigint, CreationDate timestamp",
+    )
+    got = [(r.vote_id, r.high_mark, r.days_late) for r in late_votes(votes, rows_per_range=2).collect()]
+    assert got == [(3, T(2020, 1, 10), 3)]
+
+
+def test_zscore_without_spread_flags_nothing(spark):
+    df = spark.createDataFrame([(i, Decimal("1.00")) for i in range(10)], "question_id bigint, s decimal(19,2)")
+    assert zscore_outliers(df, "s").count() == 0
+    spread = spark.createDataFrame([(i, Decimal("1.00")) for i in range(20)] + [(99, Decimal("100.00"))], "question_id bigint, s decimal(19,2)")
+    assert [r.question_id for r in zscore_outliers(spread, "s").collect()] == [99]
