@@ -130,12 +130,16 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     """Sessions per user: a gap of more than ``gap_seconds`` starts a new one.
 
     Two passes keep a very active user from landing in one task: events are
-    first sessionized within (user, UTC day) partitions; the day-level
-    pieces (few per day) are then stitched per user, merging a piece into
-    the previous one when it starts within the gap of that piece's end.
+    first sessionized within (user, UTC hour) partitions; the hour-level
+    pieces (at most a few per hour) are then stitched per user, merging a
+    piece into the previous one when it starts within the gap of that
+    piece's end. The stitch pass is bounded by a user's active hours, not by
+    their event count.
     """
-    day_runs = _split_on_gaps(events.withColumn("day", utc_day("t")), ["user_id", "day"], "t", "t", gap_seconds)
-    pieces = day_runs.groupBy("user_id", "day", "run").agg(
+    hour_runs = _split_on_gaps(
+        events.withColumn("hour", F.date_trunc("hour", "t")), ["user_id", "hour"], "t", "t", gap_seconds
+    )
+    pieces = hour_runs.groupBy("user_id", "hour", "run").agg(
         F.min("t").alias("start"), F.max("t").alias("end"),
         F.count(F.lit(1)).alias("events"), F.sum("is_post").alias("posts"),
     )
