@@ -71,16 +71,21 @@ def top_voted_posts(votes: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
-def distinct_voters_per_post(votes: DataFrame) -> DataFrame:
+def distinct_voters_per_post(votes: DataFrame, rsd: float | None = None) -> DataFrame:
     """Distinct identified voters per post.
 
-    Exact: distinct (post, user) pairs are formed by a shuffle on both
-    columns (a hot post's voters spread over all tasks), then counted per post.
+    By default the count is exact: distinct (post, user) pairs are formed by
+    a shuffle on both columns (a hot post's voters spread over all tasks),
+    then counted per post. With ``rsd`` a HyperLogLog++ sketch per post
+    estimates the count in bounded memory, never below 1.
     """
+    identified = votes.where(F.col("UserId").isNotNull()).select("PostId", "UserId")
+    if rsd is not None:
+        return identified.groupBy(F.col("PostId").alias("post_id")).agg(
+            F.greatest(F.approx_count_distinct("UserId", rsd), F.lit(1)).cast("bigint").alias("voters_estimate")
+        )
     return (
-        votes.where(F.col("UserId").isNotNull())
-        .select("PostId", "UserId")
-        .distinct()
+        identified.distinct()
         .groupBy(F.col("PostId").alias("post_id"))
         .agg(F.count(F.lit(1)).alias("voters_estimate"))
     )
@@ -168,8 +173,8 @@ def approx_top_voted_posts_job(spark: SparkSession, source_dir: str, min_share:
     return top_voted_posts(_votes(spark, source_dir), min_share)
 
 
-def approx_distinct_voters_per_post_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_voters_per_post(_votes(spark, source_dir))
+def approx_distinct_voters_per_post_job(spark: SparkSession, source_dir: str, rsd: float | None = None) -> DataFrame:
+    return distinct_voters_per_post(_votes(spark, source_dir), rsd)
 
 
 def late_vote_audit_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -279,3 +279,11 @@ def test_batch_trending_equals_its_reference_sql(spark, dataset, duck_cache):
     df = votes.trending_questions_batch_job(spark, dataset)
     expected = rows_of_duck(duck_cache(dataset), reference_sql("trending_questions_window"), df.columns)
     assert_same_rows(rows_of_spark(df), expected, df.columns)
+
+
+def test_sketched_voter_counts_within_bounds(spark, dataset):
+    exact = {r.post_id: r.voters_estimate for r in votes.approx_distinct_voters_per_post_job(spark, dataset).collect()}
+    sketched = {r.post_id: r.voters_estimate for r in votes.approx_distinct_voters_per_post_job(spark, dataset, rsd=0.01).collect()}
+    assert set(exact) == set(sketched)
+    errors = [abs(sketched[p] - n) / n for p, n in exact.items()]
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors) and max(errors) <= 0.10
