@@ -20,41 +20,40 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 200) -> DataFrame:
-    """``(node, component)``: each node labelled with the smallest node id it connects to.
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)``: each node labelled with the smallest node it connects to.
 
-    Edges are undirected. Each round propagates the minimum label over the
-    edges, then shortcuts each label through the label's own label
-    (pointer jumping), which collapses long chains in a logarithmic number
-    of rounds. Stops when no label changes.
+    Edges are undirected; links to itself and to null are ignored. Two steps
+    alternate until the edges stop changing: every node ties its larger
+    neighbours to its smallest one, then itself and its smaller neighbours
+    to the smallest of them. Both keep components whole while every edge
+    moves towards the component's minimum, so that long chains fold up in
+    a logarithmic number of steps. There is no limit on the steps.
     """
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
+    links = _cut(
+        edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("a") != F.col("b")))
         .distinct()
     )
-    both = _cut(both)
-    labels = _cut(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node"))
-    for i in range(max_iterations):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("nl"))
-            .withColumnRenamed("a", "node")
-        )
-        propagated = labels.join(neighbour_min, "node").select("node", F.least("label", "nl").alias("label"))
-        jumped = (
-            propagated.alias("p")
-            .join(propagated.alias("q"), F.col("p.label") == F.col("q.node"), "left")
-            .select(F.col("p.node").alias("node"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
+    mark = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        large = both.join(nearest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a")
+        links = _cut(
+            small.where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(lowest.select("a", F.col("low").alias("b")))
+            .distinct()
         )
-        nxt = _cut(jumped)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
+        if now == mark:
             break
-    return labels.withColumnRenamed("label", "component")
+        mark = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
 
 
 def pagerank(
