@@ -6,14 +6,11 @@ what it keeps of them; the last returns token ids.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.llm import byte_pairs, decontamination, near_duplicates, quality_rules, repeated_passages
-from forumflow.llm.tables import content_key, documents, if_small, saved
-from forumflow.session import checkpoint_dir
+from forumflow.llm.tables import content_key, documents, if_small, new_folder, saved
 from forumflow.sources.raw import read_table
 
 
@@ -57,8 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents under ``sf_dir``; each result is written and read again."""
-    checkpoint_dir(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     docs = documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -145,3 +146,51 @@ def regrouped(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) ->
                 waiting, size = [], 0
     rest = pa.Table.from_batches(waiting).combine_chunks().to_batches() if waiting else []
     yield from rest[:1]
+
+
+def chunk_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(start, end)`` of chunks across which byte-level tokenizers never join pieces; together they cover the buffer.
+
+    A chunk is a word with the blank before it, or a stretch of white space.
+    Of white space before a word the last character stands alone, and
+    belongs to the word if it is a blank.
+    """
+    if not len(buffer):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    white = is_white(buffer)
+    edge = np.zeros(len(buffer) + 1, bool)
+    edge[offsets] = True
+    edge, ends = edge[:-1], edge[1:]
+    before = np.append(False, white[:-1])
+    last = white & ~np.append(white[1:], True) & ~ends
+    blank = np.append(False, buffer[:-1] == 0x20)
+    start = np.flatnonzero(edge | (white & (~before | last)) | (~white & before & ~blank))
+    return start, np.append(start[1:], len(buffer))
+
+
+def word_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return words(buffer, offsets)[1:]
+
+
+def distinct_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
+    """Numbers the distinct substrings that ``spans`` cuts the rows into.
+
+    Returns the number of each substring in order, how many each row has
+    (a list of arrays, one for each block of rows), and the distinct
+    substrings by number. They are told apart by a 64-bit hash.
+    """
+    starts, ends, hashes, counts = [], [], [], []
+    for first, stop in row_blocks(offsets):
+        block, own = buffer[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]
+        start, end = spans(block, own)
+        hashes.append(span_hash(prefix_hash(block), start, end))
+        counts.append(np.diff(np.searchsorted(start, own)))
+        starts.append(start + offsets[first])
+        ends.append(end + offsets[first])
+    if not hashes:
+        return np.empty(0, np.int64), [], []
+    code, known = pd.factorize(np.concatenate(hashes))
+    at = np.empty(len(known), np.int64)
+    at[code[::-1]] = np.arange(len(code))[::-1]
+    data = buffer.tobytes()
+    return code, counts, [data[a:b] for a, b in zip(np.concatenate(starts)[at].tolist(), np.concatenate(ends)[at].tolist())]

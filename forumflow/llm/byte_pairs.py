@@ -18,13 +18,12 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.llm.arrays import gather_ragged, is_white, prefix_hash, regrouped, row_blocks, span_hash, text_buffer
+from forumflow.llm.arrays import chunk_spans, distinct_spans, gather_ragged, regrouped, text_buffer
 
 #: How the vocabulary splits a text into pieces; merges never cross them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,25 +140,6 @@ def merge_replay(tokens: tuple[bytes, ...]) -> MergeReplay:
     return MergeReplay(tokens)
 
 
-def _chunks(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the chunks start that the split pattern never joins. Together they cover the buffer.
-
-    A chunk is a word with the blank before it, or a stretch of white space.
-    Of white space before a word the last character stands alone, and
-    belongs to the word if it is a blank.
-    """
-    if not len(buffer):
-        return np.empty(0, np.int64)
-    white = is_white(buffer)
-    edge = np.zeros(len(buffer) + 1, bool)
-    edge[offsets] = True
-    edge, ends = edge[:-1], edge[1:]
-    before = np.append(False, white[:-1])
-    last = white & ~np.append(white[1:], True) & ~ends
-    blank = np.append(False, buffer[:-1] == 0x20)
-    return np.flatnonzero(edge | (white & (~before | last)) | (~white & before & ~blank))
-
-
 def encoded(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN) -> DataFrame:
     """The rows of ``docs`` with ``text`` replaced by ``ids``, its token ids.
 
@@ -171,22 +151,10 @@ def encoded(docs: DataFrame, tokens: list[bytes], pattern: str = PATTERN) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, replay = regex.compile(pattern).findall, merge_replay(vocabulary.value)
         for batch in regrouped(batches, "text", REPLAY_BYTES):
-            buffer, ends = text_buffer(batch.column("text"))
-            starts, hashes, counts = [], [], []
-            for start, stop in row_blocks(ends):
-                block = buffer[ends[start] : ends[stop]]
-                first = _chunks(block, ends[start : stop + 1] - ends[start])
-                hashes.append(span_hash(prefix_hash(block), first, np.append(first[1:], len(block))[: len(first)]))
-                counts.append(np.diff(np.searchsorted(first, ends[start : stop + 1] - ends[start])))
-                starts.append(first + ends[start])
-            code, known = pd.factorize(np.concatenate(hashes))
-            first = np.concatenate(starts)
-            at = np.empty(len(known), np.int64)
-            at[code[::-1]] = np.arange(len(code))[::-1]
-            spans = zip(first[at].tolist(), np.append(first, len(buffer))[at + 1].tolist())
-            pieces, parts, sizes, data = {}, [], [], buffer.tobytes()
-            for a, b in spans:
-                found = split(data[a:b].decode())
+            code, counts, texts = distinct_spans(*text_buffer(batch.column("text")), chunk_spans)
+            pieces, parts, sizes = {}, [], []
+            for text in texts:
+                found = split(text.decode())
                 sizes.append(len(found))
                 for piece in found:
                     parts.append(pieces.setdefault(piece, len(pieces)))

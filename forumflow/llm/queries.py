@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.llm import byte_pairs, decontamination, near_duplicates, quality_rules, repeated_passages
-from forumflow.llm.tables import documents
+from forumflow.llm import (
+    byte_pairs,
+    decontamination,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    token_rollups,
+    toxicity,
+)
+from forumflow.llm.tables import documents, new_folder, saved
 from forumflow.sources.raw import read_table
 
 
@@ -41,3 +53,41 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     tokens = byte_pairs.read_ranks()
     rows = byte_pairs.decoded(byte_pairs.encoded(documents(spark, source_dir).select("doc_id", "text"), tokens), tokens)
     return byte_pairs.with_digests(rows).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of each document by a network trained on four fifths of the labels; the rest is held out."""
+    docs, held_out = documents(spark, source_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    scores = quality_classifier.scored(docs, quality_classifier.train(docs.where(~held_out), labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected severity and grade of the toxicity of each document."""
+    docs = documents(spark, source_dir)
+    return toxicity.graded(docs, toxicity.train(docs, read_table(spark, source_dir, "labels")))
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version.
+
+    Documents enter with an estimate of four characters a token, so that totals
+    are there at once; a second batch revises it to the real counts.
+    """
+    docs = documents(spark, source_dir)
+    files = token_rollups.default_rank_files()
+    exact = saved(token_rollups.token_counts(docs, files))
+    versions = F.explode(F.array(*[F.lit(v) for v in files]))
+    estimate = docs.select("source", "lang", versions.alias("tokenizer"), F.floor(F.coalesce("n_chars", F.lit(0)) / 4).alias("tokens"))
+    rollups = token_rollups.Rollups(spark, new_folder(spark, "token-totals"))
+    rollups.commit("estimate", token_rollups.inserts(estimate))
+    rollups.commit("exact", token_rollups.revisions(estimate, exact))
+    return rollups.totals()
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from the token files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = token_files.round_trip(documents(spark, source_dir), tokenizer, new_folder(spark, "token-files"))
+    return rows.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     already. Beyond the limit the join shuffles both sides.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
