@@ -37,7 +37,9 @@ from forumflow.operators.graph import connected_components
 BANDS = 32
 BAND_ROWS = 6
 THRESHOLD = 0.8
+#: Pairs between classes are compared one by one once there are at most so many for each member of a bucket.
 PAIRS_PER_MEMBER = 4
+BROADCAST_TEXT_BYTES = 24 << 20
 
 
 def multiset(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,11 +143,15 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts reach the similarity."""
-    both = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"
+    """The pairs ``(a, b)`` whose texts reach the similarity.
+
+    Each pair takes both its texts along. ``texts`` marked for broadcasting
+    spares shuffling them.
+    """
+    both = pairs.join(texts.withColumnsRenamed({"key": "b", "text": "text_b"}), "b").join(
+        texts.withColumnsRenamed({"key": "a", "text": "text_a"}), "a"
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_overlap, "a string, b string, similarity double").where(
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_overlap, "a binary, b binary, similarity double").where(
         F.col("similarity") >= threshold
     )
 
@@ -159,15 +165,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     carry a null ``class_key``.
     """
     source = docs.select("doc_id", "text", content_key("text").alias("key"))
-    sketches = saved(source.mapInArrow(_sketch, "doc_id bigint, key string, n_words bigint, bands array<bigint>"))
+    sketches = saved(source.mapInArrow(_sketch, "doc_id bigint, key binary, n_words bigint, bands array<bigint>"))
     distinct = sketches.where(F.size("bands") > 0).groupBy("key").agg(F.first("bands").alias("bands"), F.first("n_words").alias("n_words"))
     members = distinct.select("key", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("leader")).where(F.col("n") > 1)
-    members = saved(members.join(crowded, "bucket").select("bucket", "key", "leader"))
-    involved = saved(members.select("key").distinct())
-    texts = saved(source.select("key", "text").join(if_small(involved), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
-
-    pairs = saved(members.where(F.col("key") != F.col("leader")).select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct())
+    led = saved(members.join(crowded, "bucket").select("bucket", "key", "leader"))
+    members = led.select("bucket", "key")
+    involved = members.select("key").distinct()
+    texts = saved(source.select("key", "text").join(if_small(saved(involved)), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_TEXT_BYTES:
+        texts = F.broadcast(texts)
+
+    pairs = saved(led.where(F.col("key") != F.col("leader")).select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct())
     links = saved(verified(pairs, texts, threshold).select("a", "b"))
     cheap, turn = PAIRS_PER_MEMBER * members.count(), 1
     while True:

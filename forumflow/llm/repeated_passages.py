@@ -223,7 +223,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         for b in (present := np.unique(bucket)):
             own = order[bucket == b]
             blobs.append(encode_run(right[own], around[own, :before], facts[own]))
-        none = [pa.nulls(len(blobs), x) for x in (pa.string(), *[pa.list_(pa.int64())] * 3)]
+        none = [pa.nulls(len(blobs), x) for x in (pa.binary(), *[pa.list_(pa.int64())] * 3)]
         pending.clear()
         return pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(blobs, pa.binary()), *none], ["bucket", "run", "key", "at", "id1", "id2"])
 
@@ -341,7 +341,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spans need not say so.
     """
     texts = docs.select(content_key("text").alias("key"), "text").where(F.octet_length("text") >= LENGTH)
-    grams = saved(texts.mapInArrow(_anchor_hashes, "key string, grams array<bigint>"))
+    grams = saved(texts.mapInArrow(_anchor_hashes, "key binary, grams array<bigint>"))
     copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
     repeated = grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gram")
     marked = grams.select("key", F.explode("grams").alias("gram")).join(repeated, "gram", "left_semi").groupBy("key").agg(F.collect_set("gram").alias("grams"))
@@ -349,7 +349,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     contexts = saved(
         one.select("key", "text", "grams").mapInArrow(
-            lambda batches: _contexts(batches, buckets), "bucket int, run binary, key string, at array<bigint>, id1 array<bigint>, id2 array<bigint>"
+            lambda batches: _contexts(batches, buckets), "bucket int, run binary, key binary, at array<bigint>, id1 array<bigint>, id2 array<bigint>"
         )
     )
     found = (

@@ -20,7 +20,7 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def content_key(text: str | Column) -> Column:
     """Identifies a text by its content, so that exact copies share one key; null counts as empty."""
-    return F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    return F.unhex(F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))))
 
 
 def saved(df: DataFrame) -> DataFrame:
