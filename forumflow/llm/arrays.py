@@ -192,5 +192,5 @@ def distinct_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.n
     code, known = pd.factorize(np.concatenate(hashes))
     at = np.empty(len(known), np.int64)
     at[code[::-1]] = np.arange(len(code))[::-1]
-    data = buffer.tobytes()
-    return code, counts, [data[a:b] for a, b in zip(np.concatenate(starts)[at].tolist(), np.concatenate(ends)[at].tolist())]
+    data = memoryview(buffer)
+    return code.astype(np.int32), counts, [bytes(data[a:b]) for a, b in zip(np.concatenate(starts)[at].tolist(), np.concatenate(ends)[at].tolist())]

@@ -27,7 +27,7 @@ from forumflow.llm.arrays import chunk_spans, distinct_spans, gather_ragged, reg
 
 #: How the vocabulary splits a text into pieces; merges never cross them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 24 << 20
+REPLAY_BYTES = 10 << 20
 _NONE = np.int64(1 << 40)
 
 

@@ -33,7 +33,7 @@ CHECKPOINT_STEPS = 128
 END = 1
 _SCALE = 20
 _LOW = np.uint64(1 << 31)
-_TEXT_BYTES = 24 << 20
+_TEXT_BYTES = 10 << 20
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from forumflow.llm.byte_pairs import PATTERN, read_ranks
 
 GROUP = ("source", "lang", "tokenizer")
 SCHEMA = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 
 
 def token_counts(docs: DataFrame, rank_files: dict[str, str]) -> DataFrame:
