@@ -168,10 +168,6 @@ def chunk_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return start, np.append(start[1:], len(buffer))
 
 
-def word_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return words(buffer, offsets)[1:]
-
-
 def distinct_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
     """Numbers the distinct substrings that ``spans`` cuts the rows into.
 

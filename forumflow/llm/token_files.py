@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumflow.llm.arrays import distinct_spans, gather_ragged, regrouped, text_buffer, word_spans
+from forumflow.llm.arrays import distinct_spans, gather_ragged, regrouped, text_buffer, words
 from forumflow.llm.tables import saved
 
 LANES = 1024
@@ -33,7 +33,7 @@ CHECKPOINT_STEPS = 128
 END = 1
 _SCALE = 20
 _LOW = np.uint64(1 << 31)
-_TEXT_BYTES = 10 << 20
+_TEXT_BYTES = 24 << 20
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:
@@ -97,34 +97,58 @@ class Coder:
         return out.reshape(-1)[: n - first * LANES]
 
 
+def _piece_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, cut between an ASCII letter and ASCII punctuation other than an apostrophe.
+
+    Tokenizers with word ends cut there too, and far fewer distinct pieces remain.
+    """
+    _, start, end = words(buffer, offsets)
+    letter = buffer - np.uint8(97) < 26
+    mark = ((buffer > 0x20) & (buffer < 0x30) & (buffer != 0x27)) | ((buffer > 0x39) & (buffer < 0x41)) | ((buffer > 0x5A) & (buffer < 0x61)) | ((buffer > 0x7A) & (buffer < 0x7F))
+    cut = np.flatnonzero((letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])) + 1
+    # A cut between the texts of two rows is a start already.
+    cut = cut[~np.isin(cut, offsets)]
+    return np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
+
+
+def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces, and how many each has.
+
+    Many pieces are encoded as one text, with a special token between them. No piece
+    holds such a token's string, as pieces end where letters meet marks.
+    """
+    mark, name = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not t.content.isalnum())
+    texts = [name.join([p.decode() for p in pieces[at : at + 256]]) + name for at in range(0, len(pieces), 256)]
+    ids = np.array([i for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.int64)
+    marks = np.flatnonzero(ids == mark)
+    if len(marks) != len(pieces):
+        raise ValueError("the tokenizer does not keep pieces apart")
+    return ids[ids != mark].astype(np.uint16), np.diff(marks, prepend=-1) - 1
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame:
     """``(doc_id, ids)``: the tokens of each text and the end id, as little-endian 16-bit integers.
 
-    The tokenizer must treat words apart from each other and drop white space,
-    as one with word ends does; each distinct word is then encoded once for
-    many texts. Null texts count as empty.
+    The tokenizer must treat words apart from each other, drop white space and
+    lower the case, as the usual ones with word ends do; each distinct piece is
+    then encoded once for many texts. Null texts count as empty.
     """
     with open(tokenizer_file, encoding="utf-8") as text:
         model = docs.sparkSession.sparkContext.broadcast(text.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
         for batch in regrouped(batches, "text", _TEXT_BYTES):
             buffer, offsets = text_buffer(batch.column("text"))
-            code, counts, words = distinct_spans(buffer, offsets, word_spans)
-            found = []
-            for start in range(0, len(words), 20_000):
-                part = [w.decode() for w in words[start : start + 20_000]]
-                found += [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            # The end id is one more word after each text.
-            found.append([end])
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in found])])
-            values = np.array([i for ids in found for i in ids], np.uint16)
+            lowered = np.where((buffer >= 65) & (buffer <= 90), buffer | 0x20, buffer)
+            code, counts, pieces = distinct_spans(lowered, offsets, _piece_spans)
+            values, lengths = _encode_pieces(tokenizer, pieces)
+            # The end id is one more piece after each text.
+            values, ends = np.append(values, np.uint16(end)), np.concatenate([[0], np.cumsum(lengths), [len(values) + 1]])
             row = word = 0
             for count in counts:
                 used = int(count.sum())
-                own = np.insert(code[word : word + used], np.cumsum(count), len(words))
+                own = np.insert(code[word : word + used], np.cumsum(count), len(pieces))
                 ids, lengths = gather_ragged(own, ends, values)
                 bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(count + 1)])]
                 column = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(ids)])
@@ -168,10 +192,10 @@ def write(tokens: DataFrame, folder: str) -> np.ndarray:
 
         def finished():
             joined = np.concatenate(ids).astype(np.int64)
-            words, states, places = coder.encode(joined)
+            stream, states, places = coder.encode(joined)
             return pa.RecordBatch.from_pylist(
                 [{
-                    "part": part, "block": block, "first": first, "n": len(joined), "words": words.tobytes(), "states": states.tobytes(),
+                    "part": part, "block": block, "first": first, "n": len(joined), "words": stream.tobytes(), "states": states.tobytes(),
                     "places": places.tolist(), "checksum": zlib.crc32(joined.astype("<u4").tobytes()), "doc_ids": names, "lengths": lengths,
                 }],
                 schema=schema,
@@ -221,8 +245,8 @@ def read(spark: SparkSession, folder: str, table: np.ndarray) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
-                words, states = (np.frombuffer(row[c].as_buffer(), kind) for c, kind in (("words", np.uint32), ("states", np.uint64)))
-                ids = coder.decode(words, states, row["places"].values.to_numpy(), row["n"].as_py()).astype("<u4")
+                stream, states = (np.frombuffer(row[c].as_buffer(), kind) for c, kind in (("words", np.uint32), ("states", np.uint64)))
+                ids = coder.decode(stream, states, row["places"].values.to_numpy(), row["n"].as_py()).astype("<u4")
                 if zlib.crc32(ids) != row["checksum"].as_py():
                     raise ValueError(f"block {row['block']} of part {row['part']} is damaged")
                 ends = np.concatenate([[0], np.cumsum(row["lengths"].values.to_numpy())])

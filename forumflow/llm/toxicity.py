@@ -29,7 +29,7 @@ GRADES = 3
 MISS_COST = 3
 #: Labelled texts that the model is trained on at most, and bytes of them in total.
 SAMPLE_TEXTS = 6000
-SAMPLE_BYTES = 24 << 20
+SAMPLE_BYTES = 12 << 20
 
 
 def features(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
