@@ -71,7 +71,8 @@ def pagerank(
     without out-edges is spread evenly over all nodes. Iterates until the
     largest relative change of any rank falls below ``tolerance``; the
     remaining error is then within about ``tolerance * d / (1 - d)``
-    relative, whatever the node count.
+    relative, whatever the node count. Raises an error if that takes more than
+    ``max_iterations``.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v")).distinct()
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
@@ -101,4 +102,6 @@ def pagerank(
         state = nxt.select("node", "has_out", F.col("new_rank").alias("rank"))
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} iterations")
     return state.select("node", "rank")

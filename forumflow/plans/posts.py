@@ -139,23 +139,37 @@ def users_latest_merge_job(
     return read_merged(store, table_name)
 
 
-def load_comment_days(store: TableStore, batch: DataFrame, table_name: str = "comments_by_day") -> None:
-    """Replace exactly the days ``batch`` covers in the day-partitioned comments table."""
+def load_comment_days(store: TableStore, batch: DataFrame, table_name: str = "comments_by_day", files_per_day: int = 1) -> None:
+    """Replace exactly the days ``batch`` covers in the day-partitioned comments table.
+
+    Rows are gathered by day first, so that a day has at most ``files_per_day`` files.
+    """
     rows = decode_binary(batch).withColumn("day", utc_day("CreationDate"))
+    rows = rows.repartition("day", F.pmod(F.xxhash64("Id"), F.lit(files_per_day)))
     store.replace_partitions(rows, table_name, ["day"])
 
 
 def incremental_load_job(
-    spark: SparkSession, source_dir: str, store: TableStore | None = None, table_name: str = "comments_by_day"
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore | None = None,
+    table_name: str = "comments_by_day",
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Load comments in yearly batches of whole days and report rows per stored day.
 
     Each batch replaces only its own days, so reruns and backfills of any
     batch are idempotent. The batches here are the calendar years present.
+    With ``first_day`` or ``last_day`` (UTC, inclusive) only these days are loaded.
     """
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
     comments = Source(spark, source_dir).comments
+    if first_day:
+        comments = comments.where(F.col("CreationDate") >= F.lit(first_day).cast("timestamp"))
+    if last_day:
+        comments = comments.where(F.col("CreationDate") < F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp"))
     years = sorted(r[0] for r in comments.select(F.year("CreationDate")).distinct().collect() if r[0] is not None)
     for y in years:
         start = F.lit(f"{y}-01-01 00:00:00").cast("timestamp")

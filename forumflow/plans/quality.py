@@ -161,7 +161,9 @@ def dq_referential_integrity(src: Source, store: TableStore | None = None) -> Da
             store.overwrite(rows, "dq_orphans")
     finally:
         counts.unpersist()
-    return small_frame(src.spark, [tuple(r) for r in summary], "relation string, checked bigint, orphans bigint")
+    found = {r["relation"]: (r["checked"], r["orphans"]) for r in summary}
+    rows = [(name, *found.get(name, (0, 0))) for name in (f"{child}.{column}" for child, column, _ in RELATIONS)]
+    return small_frame(src.spark, rows, "relation string, checked bigint, orphans bigint")
 
 
 # -- outliers and anomalies -------------------------------------------------
@@ -245,9 +247,9 @@ def duplicate_profile(name: str, df: DataFrame) -> DataFrame:
     per_id = versions.groupBy("Id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.agg(
         F.lit(name).alias("table_name"),
-        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.count_if(F.col("Id").isNotNull()).alias("distinct_ids"),
-        (F.sum("rows") - F.sum("versions")).cast("bigint").alias("exact_repeats"),
+        F.coalesce(F.sum("rows") - F.sum("versions"), F.lit(0)).cast("bigint").alias("exact_repeats"),
         F.count_if(F.col("Id").isNotNull() & (F.col("versions") >= 2)).alias("conflicting_ids"),
     )
 
@@ -324,7 +326,7 @@ def _as_json_row(df: DataFrame) -> Column:
         (F.col(f.name).cast(StringType()) if isinstance(f.dataType, BinaryType) else F.col(f.name)).alias(f.name)
         for f in df.schema.fields
     ]
-    return F.to_json(F.struct(*cols))
+    return F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def bronze_quarantine_job(
@@ -341,6 +343,7 @@ def bronze_quarantine_job(
     use_utc(spark)
     store = store or TableStore(spark)
     src = Source(spark, source_dir)
+    store.overwrite(dq_schema(src), "dq_schema")
     quarantined = []
     for name in tables:
         raw = src.table(name)

@@ -21,14 +21,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage in iterative jobs.
 
     The cluster names it in ``spark.checkpoint.dir``. When the session has
-    none (a bare local session), a folder under the session's warehouse is
-    used, so that the location is still a shared one on a cluster.
+    none, a local session uses a folder under its warehouse; on a cluster that
+    is an error, as executors may not see such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"

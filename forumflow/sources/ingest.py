@@ -126,8 +126,7 @@ def bronze_ingest(
         raw = src.table(name)
         binary = sum(isinstance(f.dataType, BinaryType) for f in raw.schema.fields)
         bronze, partition_by = with_partition(name, to_bronze(name, raw))
-        store.write(bronze, name, partition_by)
-        written = spark.read.parquet(store.path(name)).count()
+        written = store.write(bronze, name, partition_by).count()
         return name, raw.count(), written, binary, bronze.schema, partition_by
 
     # The tables are independent, so their loads run as concurrent Spark
@@ -162,6 +161,7 @@ def year_scoped_ingest_job(
     use_utc(spark)
     store = store or TableStore(spark, database="forumflow_year")
     src = Source(spark, source_dir)
+    store.overwrite(dq_schema(src), "dq_schema")
     report = []
     for name in SOURCE_TABLES:
         raw = src.table(name)
@@ -239,8 +239,7 @@ def year_partitioned_write_job(
     store = store or TableStore(spark)
     target = f"{table}_by_year"
     bronze, partition_by = with_partition(table, to_bronze(table, Source(spark, source_dir).table(table)))
-    store.overwrite(bronze, target, partition_by)
-    stored = spark.read.parquet(store.path(target))
+    stored = store.overwrite(bronze, target, partition_by)
     return stored.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 

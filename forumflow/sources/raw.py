@@ -34,7 +34,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Lazily scan one raw table."""
+    """Lazily scan one raw table.
+
+    Post history is exported with nanosecond times, which Spark can only read
+    as whole numbers; the session setting for that is made here.
+    """
+    if name == "posthistory":
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     return spark.read.parquet(table_path(source_dir, name, spark))
 
 

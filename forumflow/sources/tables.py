@@ -5,15 +5,18 @@ inside the session's warehouse) and are registered as external tables in a
 catalog database, so SQL users can query them by name while the jobs read
 them by path.
 
-Replacement is Spark's own ``overwrite`` save mode: rerunning a job gives
-the same table, so a stopped run is simply run again. Plain Parquet has no
-atomic swap; a job that fails mid-write leaves that one table to be
-rewritten by the rerun.
+A table that is replaced in full gets a new version folder each time, and
+the newest one that was written to its end is the table. A load that fails
+midway leaves the old rows in place, readers keep the version they opened,
+and two loads at once don't disturb each other. Old versions stay until
+whoever owns the storage removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +54,17 @@ class TableStore:
         return cls(spark, database, f"{base.root}/feeds/{feed}-v{__version__}")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the table's current version; for tables that are never replaced in full, the table's own."""
+        return self._newest_version(name) or f"{self.root}/{name}"
+
+    def _newest_version(self, name: str) -> str | None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions/{name}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        for version in sorted((v.getPath().getName() for v in found), reverse=True):
+            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{version}/_SUCCESS")):
+                return f"{self.root}/_versions/{name}/{version}"
+        return None
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -63,16 +76,19 @@ class TableStore:
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace table ``name`` in full with ``df`` and return it read back."""
-        self.write(df, name, partition_by)
+        written = self.write(df, name, partition_by)
         self.register(name, df.schema, partition_by)
-        return self.read(name, df.schema, partition_by)
+        return written
 
-    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace the data of table ``name`` in full, without touching the catalog."""
-        writer = df.write.mode("overwrite").format("parquet")
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the data of table ``name`` in full, without touching the catalog; returns the version written."""
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+        version = f"{self.root}/_versions/{name}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        writer.save(version)
+        written = self.spark.read.schema(df.schema).parquet(version)
+        return written.select(*[f"`{c}`" for c in df.columns]) if partition_by else written
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``df`` holds rows for.
@@ -99,17 +115,11 @@ class TableStore:
     def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create table ``name`` empty with a declared schema, replacing any earlier one.
 
-        Only the catalog entry is replaced and the folder's data is left alone
-        (external table). Declaring an existing table with data would expose
-        that data under the new schema, so the data folder is emptied by
-        overwriting it with an empty frame of the schema.
+        The table gets a new version without rows.
         """
         self.create_database()
         empty = small_frame(self.spark, [], schema)
-        writer = empty.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+        self.write(empty, name, partition_by)
         self.register(name, schema, partition_by)
 
     def register(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:

@@ -27,7 +27,7 @@ from forumflow.plans.silver import decode_binary
 from forumflow.plans.votes import DOWN, UP
 from forumflow.session import use_utc
 from forumflow.sources import TableStore
-from forumflow.sources.raw import table_path
+from forumflow.sources.raw import read_table, table_path
 
 KIND_RANK = {"post": 0, "comment": 1, "vote": 2}
 
@@ -47,7 +47,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigg
     one file is streamed from its parent folder, filtered to its file name.
     """
     path = table_path(source_dir, name, spark)
-    schema = spark.read.parquet(path).schema
+    schema = read_table(spark, source_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
