@@ -15,10 +15,10 @@ candidate pair is a link if the exact multiset overlap of the shingles
 reaches the threshold; classes are the connected components of the links.
 A band's bucket is not expanded into all pairs. Its members are compared
 with one leader, and those still outside the leader's class with further
-leaders, another one in each bucket and round. Once few pairs are left
-between the classes of a bucket, these are compared one by one, so that no
-candidate is lost. In a bucket too crowded for that, rounds go on until one
-of them finds no link among all its new pairs.
+leaders, drawn anew in each round. A round that finds no link is followed by
+one with more leaders. The last round compares every pair still left between
+the classes of a bucket, so that no candidate is lost. Pairs whose lengths
+alone rule out the similarity are skipped.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import SHINGLE_WORDS, mix, row_blocks, shingles, text_buffer
@@ -37,8 +37,10 @@ from forumflow.operators.graph import connected_components
 BANDS = 32
 BAND_ROWS = 6
 THRESHOLD = 0.8
-#: Pairs between classes are compared one by one once there are at most so many for each member of a bucket.
+#: The last round starts once there are at most so many pairs between classes for each member of a bucket.
 PAIRS_PER_MEMBER = 4
+#: After a round without links, so many times more members of each bucket lead.
+MORE_LEADERS = 4
 BROADCAST_TEXT_BYTES = 24 << 20
 
 
@@ -156,6 +158,12 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _lengths_allow(a: str, b: str, threshold: float) -> Column:
+    """Whether texts of so many words can be that similar: shared shingles are at most those of the shorter text."""
+    one, other = (F.col(c) - (SHINGLE_WORDS - 1) for c in (a, b))
+    return F.least(one, other) >= F.lit(threshold) * F.greatest(one, other)
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, key, class_key)``: one row per document; rows of one class share ``class_key``.
 
@@ -167,48 +175,51 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     source = docs.select("doc_id", "text", content_key("text").alias("key"))
     sketches = saved(source.mapInArrow(_sketch, "doc_id bigint, key binary, n_words bigint, bands array<bigint>"))
     distinct = sketches.where(F.size("bands") > 0).groupBy("key").agg(F.first("bands").alias("bands"), F.first("n_words").alias("n_words"))
-    members = distinct.select("key", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("leader")).where(F.col("n") > 1)
-    led = saved(members.join(crowded, "bucket").select("bucket", "key", "leader"))
-    members = led.select("bucket", "key")
+    members = distinct.select("key", "n_words", F.explode("bands").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "n_words")).alias("leader")).where(F.col("n") > 1)
+    led = saved(members.join(crowded, "bucket").select("bucket", "key", "n_words", "leader"))
+    members = led.select("bucket", "key", "n_words")
     involved = members.select("key").distinct()
     texts = saved(source.select("key", "text").join(if_small(saved(involved)), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
     if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_TEXT_BYTES:
         texts = F.broadcast(texts)
 
-    pairs = saved(led.where(F.col("key") != F.col("leader")).select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct())
+    pairs = saved(
+        led.where((F.col("key") != F.col("leader.key")) & _lengths_allow("n_words", "leader.n_words", threshold))
+        .select(F.col("leader.key").alias("a"), F.col("key").alias("b")).distinct()
+    )
     links = saved(verified(pairs, texts, threshold).select("a", "b"))
-    cheap, turn = PAIRS_PER_MEMBER * members.count(), 1
+    cheap, turn, leaders, last = PAIRS_PER_MEMBER * members.count(), 1, 1, False
     while True:
         classes = saved(connected_components(links, "a", "b").withColumnRenamed("node", "key"))
-        state = members.select("bucket", "key").join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        parts = state.groupBy("bucket", "component").agg(
-            F.count(F.lit(1)).cast("double").alias("n"), F.min(F.struct(F.xxhash64("key", "bucket", F.lit(turn)).alias("draw"), "key", "component")).alias("leader")
-        )
+        if last:
+            break
+        state = members.join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        state = state.withColumn("draw", F.xxhash64("key", "bucket", F.lit(turn)))
+        parts = state.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("draw").alias("draw"))
         split = saved(
             parts.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("parts"), F.min("leader").alias("leader"), ((F.pow(F.sum("n"), 2) - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+            .agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.min("draw").alias("first"), F.sum(F.col("n") * F.col("n")).alias("within"))
             .where(F.col("parts") > 1)
         )
-        cost = split.agg(F.sum("pairs")).first()[0]
+        cost, largest = split.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.max("n")).first()
         if cost is None:
             break
-        apart = state.join(split.select("bucket", "leader"), "bucket")
-        if last := cost <= cheap:
-            left, right = (apart.select("bucket", F.col("key").alias(k), F.col("component").alias(f"part_{k}")) for k in "xy")
-            other = left.join(right, "bucket").where((F.col("part_x") != F.col("part_y")) & (F.col("x") < F.col("y")))
-        else:
-            other = apart.where(F.col("component") != F.col("leader.component")).select(F.col("leader.key").alias("x"), F.col("key").alias("y"))
+        last = cost <= cheap or leaders >= largest
+        apart = state.join(split.select("bucket", "n", "first"), "bucket")
+        # Draws are even over all 64-bit integers, so this share of the members leads.
+        leads = F.lit(last) | (F.col("draw") == F.col("first")) | (F.col("draw") / 2.0**64 + 0.5 < F.lit(leaders - 1) / F.col("n"))
+        left, right = (apart.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n_words", "component")], leads.alias(f"leads_{side}")) for side in "xy")
+        other = left.where("leads_x").join(right, "bucket").where(
+            (F.col("component_x") != F.col("component_y")) & _lengths_allow("n_words_x", "n_words_y", threshold)
+            & (~F.col("leads_y") | (F.col("key_x") < F.col("key_y")))
+        )
         fresh = saved(
-            other.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+            other.select(F.least("key_x", "key_y").alias("a"), F.greatest("key_x", "key_y").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
         )
         found = saved(verified(fresh, texts, threshold).select("a", "b"))
-        if found.isEmpty():
-            break
+        leaders = leaders * MORE_LEADERS if found.isEmpty() else leaders
         pairs, links, turn = pairs.unionByName(fresh), links.unionByName(found), turn + 1
-        if last:
-            classes = saved(connected_components(links, "a", "b").withColumnRenamed("node", "key"))
-            break
     return (
         sketches.select("doc_id", "key", "n_words")
         .join(classes, "key", "left")

@@ -119,6 +119,18 @@ def test_near_duplicates_are_the_components_of_similar_texts(spark, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    """Texts that share most of a template fall into the same buckets, but only a few of them are near copies."""
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", 0)
+    template = prose(70, 300)
+    own = [template + " " + prose(71 + i, 60) for i in range(40)]
+    texts = own + [own[7] + " end", own[23] + " end"]
+    expected = sum(similarity(a, b) >= 0.8 for i, a in enumerate(own) for b in own[:i])
+    assert expected == 0
+    found = {r["doc_id"]: r["class_key"] for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found[7] == found[40] and found[23] == found[41] and len(set(found.values())) == 40
+
+
 def test_signatures_estimate_weighted_similarity():
     values = np.arange(400, dtype=np.uint64)
     weight_a, weight_b = np.repeat([1, 3], 200), np.repeat([2, 3], 200)
