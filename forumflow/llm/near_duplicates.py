@@ -13,12 +13,14 @@ are never made, which keeps the work near one point per shingle.
 Signatures are cut into bands. Texts that share a band are candidates; a
 candidate pair is a link if the exact multiset overlap of the shingles
 reaches the threshold; classes are the connected components of the links.
-A band's bucket is not expanded into all pairs. Its members are compared
-with one leader, and those still outside the leader's class with further
-leaders, drawn anew in each round. A round that finds no link is followed by
-one with more leaders. The last round compares every pair still left between
-the classes of a bucket, so that no candidate is lost. Pairs whose lengths
-alone rule out the similarity are skipped.
+A band's bucket is not expanded into all pairs. Each text is compared with
+one leader of its buckets, then with a few more outside its class so far;
+buckets whose texts are all in one class are left out. If few pairs are left
+between the classes of the buckets, these are compared one by one. Otherwise
+an exact similarity join finds the links among the texts still apart: with
+the shingles of each text in order of rarity, two similar texts must meet
+early in both orders. So no candidate is lost, and a large group of texts
+that are almost similar enough makes few pairs.
 """
 
 from __future__ import annotations
@@ -37,10 +39,10 @@ from forumflow.operators.graph import connected_components
 BANDS = 32
 BAND_ROWS = 6
 THRESHOLD = 0.8
-#: The last round starts once there are at most so many pairs between classes for each member of a bucket.
-PAIRS_PER_MEMBER = 4
-#: After a round without links, so many times more members of each bucket lead.
-MORE_LEADERS = 4
+#: Pairs between classes are compared one by one if there are at most so many for each text.
+PAIRS_PER_TEXT = 4
+#: Leaders of each bucket in the rounds before the similarity join.
+LEADERS = (1, 4)
 BROADCAST_TEXT_BYTES = 24 << 20
 
 
@@ -147,9 +149,13 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose texts reach the similarity.
 
-    Each pair takes both its texts along. ``texts`` marked for broadcasting
-    spares shuffling them.
+    Each pair takes both its texts along. If the texts of all pairs are small
+    together, they are broadcast, which spares shuffling them.
     """
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = texts.join(if_small(saved(needed)), "key", "left_semi")
+    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_TEXT_BYTES:
+        texts = F.broadcast(texts)
     both = pairs.join(texts.withColumnsRenamed({"key": "b", "text": "text_b"}), "b").join(
         texts.withColumnsRenamed({"key": "a", "text": "text_a"}), "a"
     )
@@ -158,6 +164,50 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text as a set: repeats of a shingle are elements of their own."""
+    for batch in batches:
+        buffer, offsets = text_buffer(pa.compute.utf8_lower(batch.column("text")))
+        for start, stop in row_blocks(offsets):
+            packed, n = multiset(*shingles(buffer[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])[:2])
+            repeat = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            row = np.repeat((packed >> np.uint64(44)).astype(np.int64), n)
+            element = mix(np.repeat(packed & np.uint64((1 << 44) - 1), n) + (repeat.astype(np.uint64) << np.uint64(44)))
+            ends = np.searchsorted(row, np.arange(stop - start + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key")[start:stop], pa.ListArray.from_arrays(pa.array(ends), pa.array(element.view(np.int64)))], ["key", "elements"]
+            )
+
+
+def _meeting_early(apart: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different components that can reach the similarity, as ``key_x, component_x, key_y, component_y``.
+
+    Two texts can share no more elements than follow their first common one,
+    in an order that is the same for all texts. Rare elements come first, so
+    that texts meet there only if they have little of their own.
+    """
+    sets = saved(texts.join(if_small(apart), "key", "left_semi").mapInArrow(_elements, "key binary, elements array<bigint>"))
+    rows = sets.select("key", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    shared = rows.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    # Elements of one text alone come before all others; their number is enough.
+    ordered = rows.join(if_small(saved(shared)), "element").groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("order"))
+    placed = ordered.select("key", "size", (F.col("size") - F.size("order")).alias("own"), F.posexplode("order").alias("at", "e"))
+    early = saved(
+        placed.select("key", "size", F.col("e.element").alias("element"), (F.col("size") - F.col("own") - F.col("at")).alias("rest"))
+        .where(F.col("rest") >= F.lit(threshold) * F.col("size") - 1e-6)
+        .join(if_small(apart), "key")
+    )
+    x, y = (early.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "rest", "component")]) for side in "xy")
+    needed = F.lit(threshold / (1 + threshold)) * (F.col("size_x") + F.col("size_y")) - 1e-6
+    met = (F.col("key_x") < F.col("key_y")) & (F.col("component_x") != F.col("component_y")) & (F.least("rest_x", "rest_y") >= needed)
+    return x.join(y, (x["element"] == y["element"]) & met).select("key_x", "component_x", "key_y", "component_y").distinct()
+
+
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """``rows`` with the component that each of their components has become part of."""
+    return rows.join(merges, "component", "left").withColumn("component", F.coalesce("whole", "component")).select(*rows.columns)
+
+
 def _lengths_allow(a: str, b: str, threshold: float) -> Column:
     """Whether texts of so many words can be that similar: shared shingles are at most those of the shorter text."""
     one, other = (F.col(c) - (SHINGLE_WORDS - 1) for c in (a, b))
@@ -176,50 +226,48 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     sketches = saved(source.mapInArrow(_sketch, "doc_id bigint, key binary, n_words bigint, bands array<bigint>"))
     distinct = sketches.where(F.size("bands") > 0).groupBy("key").agg(F.first("bands").alias("bands"), F.first("n_words").alias("n_words"))
     members = distinct.select("key", "n_words", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "n_words")).alias("leader")).where(F.col("n") > 1)
-    led = saved(members.join(crowded, "bucket").select("bucket", "key", "n_words", "leader"))
-    members = led.select("bucket", "key", "n_words")
-    involved = members.select("key").distinct()
-    texts = saved(source.select("key", "text").join(if_small(saved(involved)), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
-    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_TEXT_BYTES:
-        texts = F.broadcast(texts)
-
-    pairs = saved(
-        led.where((F.col("key") != F.col("leader.key")) & _lengths_allow("n_words", "leader.n_words", threshold))
-        .select(F.col("leader.key").alias("a"), F.col("key").alias("b")).distinct()
-    )
-    links = saved(verified(pairs, texts, threshold).select("a", "b"))
-    cheap, turn, leaders, last = PAIRS_PER_MEMBER * members.count(), 1, 1, False
-    while True:
-        classes = saved(connected_components(links, "a", "b").withColumnRenamed("node", "key"))
-        if last:
-            break
-        state = members.join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        state = state.withColumn("draw", F.xxhash64("key", "bucket", F.lit(turn)))
-        parts = state.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("draw").alias("draw"))
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    members = saved(members.join(crowded.select("bucket"), "bucket").withColumn("component", F.col("key")))
+    classes = saved(members.select("key", "component").distinct())
+    texts = saved(source.select("key", "text").join(if_small(classes), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    cheap, turn, last, pairs = PAIRS_PER_TEXT * classes.count(), 0, False, None
+    while not last:
+        drawn = members.withColumn("draw", F.xxhash64("key", F.lit(turn)))
+        parts = drawn.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("draw").alias("draw"))
         split = saved(
             parts.groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.min("draw").alias("first"), F.sum(F.col("n") * F.col("n")).alias("within"))
             .where(F.col("parts") > 1)
         )
-        cost, largest = split.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.max("n")).first()
+        cost = split.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0]
         if cost is None:
             break
-        last = cost <= cheap or leaders >= largest
-        apart = state.join(split.select("bucket", "n", "first"), "bucket")
-        # Draws are even over all 64-bit integers, so this share of the members leads.
-        leads = F.lit(last) | (F.col("draw") == F.col("first")) | (F.col("draw") / 2.0**64 + 0.5 < F.lit(leaders - 1) / F.col("n"))
-        left, right = (apart.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n_words", "component")], leads.alias(f"leads_{side}")) for side in "xy")
+        few, last = cost <= cheap, cost <= cheap or turn == len(LEADERS)
+        leaders = 1 if last else LEADERS[turn]
+        apart = saved(drawn.join(if_small(split.select("bucket", "n", "first")), "bucket"))
+        # Draws are even over all 64-bit integers, so this share of a bucket's members leads.
+        leads = F.lit(few) | (F.col("draw") == F.col("first")) | (F.col("draw") / 2.0**64 + 0.5 < F.lit(leaders - 1) / F.col("n"))
+        left, right = (apart.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("draw", "key", "n_words", "component")], leads.alias(f"leads_{side}")) for side in "xy")
         other = left.where("leads_x").join(right, "bucket").where(
             (F.col("component_x") != F.col("component_y")) & _lengths_allow("n_words_x", "n_words_y", threshold)
-            & (~F.col("leads_y") | (F.col("key_x") < F.col("key_y")))
-        )
-        fresh = saved(
-            other.select(F.least("key_x", "key_y").alias("a"), F.greatest("key_x", "key_y").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+            & (~F.col("leads_y") | (F.col("key_x") < F.col("key_y")) | F.lit(leaders == 1 and not last))
         )
-        found = saved(verified(fresh, texts, threshold).select("a", "b"))
-        leaders = leaders * MORE_LEADERS if found.isEmpty() else leaders
-        pairs, links, turn = pairs.unionByName(fresh), links.unionByName(found), turn + 1
+        if last and not few:
+            other = _meeting_early(saved(apart.select("key", "component").distinct()), texts, threshold)
+        elif leaders == 1 and not last:
+            # One leader for each text: the one drawn first of all its buckets.
+            other = other.groupBy("key_y", "component_y").agg(F.min(F.struct("draw_x", "key_x", "component_x")).alias("x")).select("key_y", "component_y", "x.*")
+        ends = F.array_sort(F.array(*[F.struct(F.col(f"key_{side}").alias("key"), F.col(f"component_{side}").alias("component")) for side in "xy"]))
+        fresh = other.select(ends.alias("ends")).select(
+            F.col("ends")[0]["key"].alias("a"), F.col("ends")[1]["key"].alias("b"), F.col("ends")[0]["component"].alias("of_a"), F.col("ends")[1]["component"].alias("of_b")
+        ).distinct()
+        fresh = saved(fresh if pairs is None else fresh.join(pairs, ["a", "b"], "left_anti"))
+        found = saved(verified(fresh.select("a", "b"), texts, threshold).select("a", "b"))
+        merges = connected_components(fresh.join(if_small(found), ["a", "b"], "left_semi").select("of_a", "of_b").distinct(), "of_a", "of_b")
+        merges = if_small(saved(merges.select(F.col("node").alias("component"), F.col("component").alias("whole"))))
+        classes, members = saved(_merged(classes, merges)), _merged(apart.select(*members.columns), merges)
+        pairs = fresh.select("a", "b") if pairs is None else pairs.unionByName(fresh.select("a", "b"))
+        turn += 1
     return (
         sketches.select("doc_id", "key", "n_words")
         .join(classes, "key", "left")

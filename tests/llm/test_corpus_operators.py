@@ -121,7 +121,7 @@ def test_near_duplicates_are_the_components_of_similar_texts(spark, nothing):
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     """Texts that share most of a template fall into the same buckets, but only a few of them are near copies."""
-    monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", 0)
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_TEXT", 0)
     template = prose(70, 300)
     own = [template + " " + prose(71 + i, 60) for i in range(40)]
     texts = own + [own[7] + " end", own[23] + " end"]
