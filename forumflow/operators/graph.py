@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from forumflow.session import checkpoint_dir
 
+#: Up to so many links (a few tens of MB) are worked on in one partition, which spares every shuffle.
+FEW_LINKS = 500_000
+
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -35,17 +38,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("a") != F.col("b")))
         .distinct()
     )
-    mark = None
+    few, mark = links.count() <= FEW_LINKS, None
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        if few:
+            links = links.coalesce(1)
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")).select("link.*")
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(nearest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a")
+        # The link to the smallest neighbour stays; the others are tied to that neighbour instead.
         links = _cut(
-            small.where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(lowest.select("a", F.col("low").alias("b")))
-            .distinct()
+            large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct()
         )
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
         if now == mark:
