@@ -8,7 +8,7 @@ comments where each batch replaces exactly the days it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions import post_type_id, utc_day
@@ -68,12 +68,18 @@ def comment_counts_reconciliation(posts: DataFrame, comments: DataFrame) -> Data
 def answers_by_posting_hour(posts: DataFrame) -> DataFrame:
     """Per UTC hour of posting: questions, mean answer count and its lift over all hours."""
     q = current_questions(posts, ["CreationDate", "AnswerCount"])
-    overall = q.agg(F.avg("AnswerCount").alias("m")).first()["m"]
     per_hour = q.groupBy(F.hour("CreationDate").alias("hour")).agg(
-        F.count(F.lit(1)).alias("questions"), F.avg("AnswerCount").alias("avg_answers")
+        F.count(F.lit(1)).alias("questions"),
+        F.avg("AnswerCount").alias("avg_answers"),
+        F.sum("AnswerCount").alias("answers"),
+        F.count("AnswerCount").alias("counted"),
+    )
+    # The hours are at most 25 rows, so one task can hold them all.
+    every = Window.partitionBy()
+    overall = F.try_divide(F.sum("answers").over(every).cast("double"), F.sum("counted").over(every))
+    return per_hour.select(
+        F.col("hour").cast("int"), "questions", "avg_answers", F.try_divide(F.col("avg_answers"), overall).alias("lift")
     )
-    lift = (F.col("avg_answers") / F.lit(overall)) if overall else F.lit(None).cast("double")
-    return per_hour.select(F.col("hour").cast("int"), "questions", "avg_answers", lift.alias("lift"))
 
 
 def stratified_post_sample(posts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 from forumflow.functions import parent_id, post_type_id, utc_day
 from forumflow.plans.velocity import DEFAULT_AS_OF, engagement_velocity
-from forumflow.session import use_utc
+from forumflow.session import saved, use_utc
 from forumflow.sources import SOURCE_TABLES, Source, TableStore
 from forumflow.sources.ingest import load_table
 from forumflow.sources.lookups import history_type_ids
@@ -172,9 +172,10 @@ def dq_referential_integrity(src: Source, store: TableStore | None = None) -> Da
 def zscore_outliers(df: DataFrame, column: str, threshold: float = 3.0) -> DataFrame:
     """Rows whose ``column`` lies more than ``threshold`` sample deviations from the mean.
 
-    Mean and deviation are one aggregate, inlined as literals; no rows when
-    the deviation is 0 or undefined.
+    ``df`` is computed once and saved. Mean and deviation are one aggregate,
+    inlined as literals; no rows when the deviation is 0 or undefined.
     """
+    df = saved(df)
     stats = df.agg(F.avg(F.col(column).cast("double")).alias("m"), F.stddev_samp(F.col(column).cast("double")).alias("s")).first()
     if stats is None or stats["s"] is None or stats["s"] == 0:
         return df.withColumn("z_score", F.lit(None).cast("double")).limit(0)

@@ -17,6 +17,8 @@ from forumflow.plans.velocity import DEFAULT_AS_OF, location_segment
 from forumflow.session import use_utc
 from forumflow.sources import Source
 
+OWNER_PARTS = 16
+
 
 def signups(users: DataFrame) -> DataFrame:
     """Latest snapshot per user with a non-null signup: ``user_id, signup, signup_day``."""
@@ -27,6 +29,21 @@ def signups(users: DataFrame) -> DataFrame:
     )
 
 
+def posts_since_signup(posts: DataFrame, signup: DataFrame) -> DataFrame:
+    """``(user_id, signup, posted)`` for each post dated at or after its owner's signup.
+
+    The posts of one owner are dealt to ``OWNER_PARTS`` tasks, each with a
+    copy of the signup, so that a very busy owner does not hold up one task.
+    """
+    owned = posts.where(F.col("OwnerUserId").isNotNull()).select(
+        F.col("OwnerUserId").alias("user_id"),
+        F.col("CreationDate").alias("posted"),
+        F.pmod(F.xxhash64("Id"), F.lit(OWNER_PARTS)).cast("int").alias("part"),
+    )
+    copies = signup.select("user_id", "signup", F.explode(F.sequence(F.lit(0), F.lit(OWNER_PARTS - 1))).alias("part"))
+    return owned.join(copies, ["user_id", "part"]).where(F.col("posted") >= F.col("signup")).select("user_id", "signup", "posted")
+
+
 def retention_status(
     users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -65,12 +82,10 @@ def retention_30d(users, posts, comments, votes, as_of: str = DEFAULT_AS_OF) ->
 def early_asker_retention(users, posts, comments, votes, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Retention split by whether the user asked a question within 24 hours of signup."""
     status = retention_status(users, posts, comments, votes, as_of)
-    questions = posts.where(post_type_id("PostTypeId") == 1).select(
-        F.col("OwnerUserId").alias("user_id"), F.col("CreationDate").alias("asked")
-    ).where(F.col("user_id").isNotNull())
+    questions = posts.where(post_type_id("PostTypeId") == 1)
     early = (
-        questions.join(signups(users), "user_id")
-        .where((F.col("asked") >= F.col("signup")) & (F.col("asked") <= F.col("signup") + F.expr("INTERVAL 24 HOURS")))
+        posts_since_signup(questions, signups(users))
+        .where(F.col("posted") <= F.col("signup") + F.expr("INTERVAL 24 HOURS"))
         .select("user_id")
         .distinct()
         .withColumn("asked_within_24h", F.lit(True))
@@ -105,15 +120,7 @@ def time_to_first_post(users: DataFrame, posts: DataFrame) -> DataFrame:
     su = current_users(users, ["CreationDate", "Location"]).where(F.col("CreationDate").isNotNull()).select(
         F.col("Id").alias("user_id"), F.col("CreationDate").alias("signup"), location_segment(F.col("Location")).alias("segment")
     )
-    owned = posts.where(F.col("OwnerUserId").isNotNull()).select(
-        F.col("OwnerUserId").alias("user_id"), F.col("CreationDate").alias("posted")
-    )
-    first = (
-        owned.join(su.select("user_id", "signup"), "user_id")
-        .where(F.col("posted") >= F.col("signup"))
-        .groupBy("user_id")
-        .agg(F.min("posted").alias("first_post"))
-    )
+    first = posts_since_signup(posts, su).groupBy("user_id").agg(F.min("posted").alias("first_post"))
     hours = (F.unix_micros("first_post") - F.unix_micros("signup")) / F.lit(3_600_000_000.0)
     return (
         su.join(first, "user_id")

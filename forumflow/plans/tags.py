@@ -24,7 +24,7 @@ from forumflow.functions import distinct_tags, double_half_up, month_start, spli
 from forumflow.operators.scaling import minmax_scale
 from forumflow.plans.entities import current_questions, current_users, typed_current_posts
 from forumflow.plans.velocity import DEFAULT_AS_OF, engagement_velocity
-from forumflow.session import use_utc
+from forumflow.session import saved, use_utc
 from forumflow.sources import Source, TableStore
 
 
@@ -184,6 +184,7 @@ def _overall_mean(df: DataFrame, column: str):
 
 def tag_velocity_lift(velocity: DataFrame) -> DataFrame:
     """Per tag: questions, mean rounded velocity and its lift over the all-question mean."""
+    velocity = saved(velocity.select("Tags", "engagement_velocity_score"))
     overall = _overall_mean(velocity, "engagement_velocity_score")
     per_tag = (
         velocity.select(F.explode(distinct_tags("Tags")).alias("tag"), "engagement_velocity_score")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions import utc_day
-from forumflow.session import use_utc
+from forumflow.session import saved, use_utc
 from forumflow.sources import Source, TableStore
 
 UP, DOWN, ACCEPTED, FAVORITE, BOUNTY_START, BOUNTY_CLOSE = 2, 3, 1, 5, 8, 9
@@ -61,11 +61,11 @@ def top_voted_posts(votes: DataFrame, min_share: float = 0.001) -> DataFrame:
 
     Counts are exact: the per-post counts come from a partial aggregate (a
     bounded hash map per task that spills), and the share threshold is a
-    single scalar, so nothing is sampled or capped.
+    single scalar summed from the saved counts, so nothing is sampled or capped.
     """
     once = distinct_votes(votes.select("Id", "PostId"))
-    total = once.count()
-    per_post = once.groupBy(F.col("PostId").alias("post_id")).agg(F.count(F.lit(1)).alias("votes_estimate"))
+    per_post = saved(once.groupBy(F.col("PostId").alias("post_id")).agg(F.count(F.lit(1)).alias("votes_estimate")))
+    total = per_post.agg(F.sum("votes_estimate")).first()[0] or 0
     return per_post.where(F.col("votes_estimate") >= F.lit(min_share * total)).select(
         "post_id", "votes_estimate", (F.col("votes_estimate") / F.lit(float(total))).alias("share")
     )
@@ -91,26 +91,25 @@ def distinct_voters_per_post(votes: DataFrame, rsd: float | None = None) -> Data
     )
 
 
+def id_ranges(rows: DataFrame, ranges: int) -> DataFrame:
+    """``rows`` with the number of their ``range``: ascending in Id and about equally full, however Ids are spread.
+
+    The rows are saved, as the cuts come from a sample and must not move afterwards.
+    """
+    return saved(rows.repartitionByRange(max(1, ranges), "Id").withColumn("range", F.spark_partition_id()))
+
+
 def late_votes(votes: DataFrame, max_days: int = 2, rows_per_range: int = 2_000_000) -> DataFrame:
     """Votes dated more than ``max_days`` before the newest vote with a smaller Id.
 
     The running maximum over Id order is computed in two levels so that no
-    single task sees all votes: Ids are cut into equal-width ranges of about
+    single task sees all votes: votes are cut into Id ranges of about
     ``rows_per_range`` votes each; each range's maximum is prefix-maximized
     over the ranges (one row per range), and within a range a windowed
-    running maximum finishes the job.
+    running maximum finishes the job. Votes without an Id have no place in
+    the order and are left out.
     """
-    once = distinct_votes(votes.select("Id", "PostId", "CreationDate"))
-    bounds = votes.agg(F.min("Id").alias("lo"), F.max("Id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds is None or bounds["lo"] is None:
-        return once.select(
-            F.col("Id").alias("vote_id"), F.col("PostId").alias("post_id"), F.col("CreationDate").alias("created"),
-            F.col("CreationDate").alias("high_mark"), F.lit(0).alias("days_late"),
-        ).limit(0)
-    lo, hi = bounds["lo"], bounds["hi"]
-    ranges = max(1, -(-bounds["n"] // rows_per_range))
-    width = max(1, (hi - lo + ranges) // ranges)
-    ranged = once.withColumn("range", ((F.col("Id") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    ranged = id_ranges(distinct_votes(votes.where(F.col("Id").isNotNull()).select("Id", "PostId", "CreationDate")), -(-votes.count() // rows_per_range))
     per_range = ranged.groupBy("range").agg(F.max("CreationDate").alias("range_max"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_range.select("range", F.max("range_max").over(before).alias("carried"))
