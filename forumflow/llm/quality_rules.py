@@ -7,8 +7,8 @@ looks across documents: a line that many distinct texts of one host carry
 document left with few words after that is rejected.
 
 Lines are compared by a hash of their normalised form (lower case, digits
-as 0, single blanks). Exact copies count as one text, so a copied document
-does not turn its own lines into boilerplate.
+as 0, single blanks). Near duplicates count as one text, so a document with
+many copies, exact or not, does not turn its own lines into boilerplate.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import is_white, prefix_hash, span_hash, text_blocks, words
-from forumflow.llm.tables import if_small, saved
+from forumflow.llm.near_duplicates import near_duplicate_classes
+from forumflow.llm.tables import content_key, if_small, saved
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 #: A line is boilerplate of its host if at least this many distinct texts, and this share of the host's texts, carry it.
+#: Near duplicates count as one text.
 MIN_LINE_TEXTS = 20
 MIN_LINE_SHARE = 0.01
 #: A document is depleted if less than this share of its words is left.
@@ -105,21 +107,28 @@ def measured(docs: DataFrame) -> DataFrame:
         text_lines(F.col("text")), lambda x: F.struct(_line_hash(x).alias("hash"), F.size(F.split(F.trim(x), r"[\x20\x09-\x0D]+")).alias("words"))
     )
     return saved(
-        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text", F.xxhash64("text").alias("content"),
+        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text", content_key("text").alias("content"),
                     F.filter(lines, lambda x: x["hash"].isNotNull()).alias("lines"))
-        .mapInArrow(_statistics, "doc_id bigint, source string, content bigint, lines array<struct<hash:bigint,words:int>>, "
+        .mapInArrow(_statistics, "doc_id bigint, source string, content binary, lines array<struct<hash:bigint,words:int>>, "
                     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint")
     )
 
 
-def boilerplate(counts: DataFrame) -> DataFrame:
-    """``(source, common)``: the hashes of each host's boilerplate lines.
+def boilerplate(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(source, common)``: the hashes of each host's boilerplate lines; ``counts`` are those of ``docs``.
 
     A host has at most ``1 / MIN_LINE_SHARE`` times as many of them as its texts have lines on average.
     """
-    texts = counts.groupBy("source").agg(F.count_distinct("content").alias("texts"))
     lines = counts.select("source", "content", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    common = lines.groupBy("source", "hash").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS)
+    # Classes are at most as many as texts, so only these lines can be boilerplate.
+    frequent = saved(lines.groupBy("source", "hash").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS).select("source", "hash"))
+    if frequent.isEmpty():
+        return frequent.groupBy("source").agg(F.collect_list("hash").alias("common"))
+    classes = near_duplicate_classes(docs).select(F.col("key").alias("content"), F.coalesce("class_key", "key").alias("class")).distinct()
+    classes = saved(counts.select("source", "content").distinct().join(classes, "content"))
+    texts = classes.groupBy("source").agg(F.count_distinct("class").alias("texts"))
+    carried = lines.join(if_small(frequent), ["source", "hash"], "left_semi").distinct().join(classes, ["source", "content"])
+    common = carried.groupBy("source", "hash").agg(F.count_distinct("class").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS)
     return saved(
         common.join(texts, "source").where(F.col("n") >= MIN_LINE_SHARE * F.col("texts")).groupBy("source").agg(F.collect_list("hash").alias("common"))
     )
@@ -142,7 +151,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     judged one by one, whatever their ids; a null ``source`` is a host of its own.
     """
     counts = measured(docs)
-    return _judged(counts, boilerplate(counts)).select(
+    return _judged(counts, boilerplate(docs, counts)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "words_left"
     )
 
@@ -150,13 +159,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def cleaned(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, in the columns of ``docs``, without their boilerplate lines."""
     counts = measured(docs)
-    common = boilerplate(counts)
+    common = boilerplate(docs, counts)
     hosts = if_small(common.select(F.col("source").alias("_host"), F.col("common").alias("_common")), 10_000)
     rows = docs.join(hosts, F.coalesce("source", F.lit("")) == F.col("_host"), "left")
     left = F.filter(text_lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains("_common", _line_hash(x)), F.lit(False)))
     verdicts = _judged(counts, common).where("kept").select(F.col("content").alias("_content"), F.col("source").alias("_of")).distinct()
     return (
-        rows.join(verdicts, (F.xxhash64("text") == F.col("_content")) & (F.coalesce("source", F.lit("")) == F.col("_of")), "left_semi")
+        rows.join(verdicts, (content_key("text") == F.col("_content")) & (F.coalesce("source", F.lit("")) == F.col("_of")), "left_semi")
         .withColumn("text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .select(*docs.columns)

@@ -29,6 +29,7 @@ from forumflow.llm import (
     token_rollups,
     toxicity,
 )
+from forumflow.llm.tables import saved
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, `key` string, ids string"
 
@@ -165,6 +166,15 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(text == texts[i].split("\n")[0] for i, text in kept.items())
 
 
+def test_one_of_many_near_copies_survives_the_rules_and_the_deduplication(spark):
+    page = [prose(200 + i, 12) for i in range(30)]
+    texts = ["\n".join([*page, f"copy number {prose(300 + i, 3)}"]) for i in range(50)] + [prose(400 + i, 60) for i in range(10)]
+    docs = spark.createDataFrame([(i, t, "en", "h", 0) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = saved(quality_rules.cleaned(docs))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate(texts))
+    assert {r["doc_id"] for r in near_duplicates.one_of_each_class(kept).collect()} == {0, *range(50, 60)}
+
+
 def test_decontamination_equals_exact_containment(spark, docs, nothing):
     items = [(1, " ".join(BASE.split()[50:80])), (2, prose(50, 20)), (3, "too short"), (4, None), (5, " ".join(TEXTS[11].split()[20_000:20_040]).upper()), (5, None)]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
