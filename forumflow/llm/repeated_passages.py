@@ -19,8 +19,10 @@ for the bytes before the anchors, it tells for every stretch around an
 anchor whether it occurs twice.
 
 Equal surroundings (by a 128-bit hash) are stored once per run, and their
-places apart from them, so that a passage in a third of all documents does not pile up in
-one task.
+places apart from them. Surroundings still differ from document to document
+near the edges of a passage, so suffixes whose first bytes are very common
+are not merged: all stretches around them are hashed and counted instead,
+which spreads a passage in a third of all documents over all tasks.
 """
 
 from __future__ import annotations
@@ -35,10 +37,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import mix, prefix_hash, span_hash, text_blocks, text_buffer
-from forumflow.llm.tables import content_key, saved
+from forumflow.llm.tables import content_key, if_small, saved
 
 LENGTH = 200
 GRAM = 50
+#: Suffixes are merged in one task if at most so many share their first ``GRAM`` bytes.
+MERGED_SUFFIXES = 10_000
 _OFFSET_BITS = 24
 
 
@@ -197,7 +201,8 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
     """Sorted runs of the suffixes at repeated anchors, and the places of each.
 
     Rows of kind "run" carry a bucket and a run; rows of kind "place" carry a
-    text's key and the positions and identities of its surroundings.
+    text's key and the positions and identities of its surroundings. Suffixes
+    with very common first bytes are in runs of bucket -1.
     """
     before = LENGTH - GRAM
     pending: list[tuple[np.ndarray, ...]] = []
@@ -212,13 +217,13 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         return pa.RecordBatch.from_arrays([*none, keys.take(pa.array(rows)), *lists], ["bucket", "run", "key", "at", "id1", "id2"])
 
     def runs():
-        around, facts = (np.concatenate(x) for x in zip(*pending))
+        around, facts, common = (np.concatenate(x) for x in zip(*pending))
         _, first, count = np.unique(_pairs(facts[:, :2]), return_index=True, return_counts=True)
-        around, facts = around[first], facts[first]
+        around, facts, common = around[first], facts[first], common[first]
         facts[:, 3] |= np.minimum(count, 2) << 32
         right = np.ascontiguousarray(around[:, before:])
         order = np.argsort(right.view(f"S{LENGTH}").reshape(-1), kind="stable")
-        bucket = (facts[order, 2].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        bucket = np.where(common[order], -1, (facts[order, 2].view(np.uint64) % np.uint64(buckets)).astype(np.int64))
         blobs = []
         for b in (present := np.unique(bucket)):
             own = order[bucket == b]
@@ -228,9 +233,9 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         return pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(blobs, pa.binary()), *none], ["bucket", "run", "key", "at", "id1", "id2"])
 
     for batch in batches:
-        repeated_lists = batch.column("grams")
+        repeated_lists, common_lists = batch.column("grams"), batch.column("common")
         for start, begin, buffer, offsets in _long_rows(batch.column("text")):
-            repeated = np.unique(repeated_lists[start : start + len(offsets) - 1].flatten().to_numpy(zero_copy_only=False))
+            repeated, common = (np.unique(x[start : start + len(offsets) - 1].flatten().to_numpy(zero_copy_only=False)) for x in (repeated_lists, common_lists))
             at, value = anchors(buffer, offsets)
             wanted = np.isin(value.view(np.int64), repeated)
             at, value = at[wanted], value[wanted]
@@ -246,7 +251,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
             sides = [span_hash(sums, at - room_before, at), span_hash(sums, at, at + room_after)]
             identity = np.stack([mix(sides[0] ^ mix(sides[1])), mix(sides[1] ^ mix(sides[0] + np.uint64(1)))], axis=1).view(np.int64)
             yield places(batch.column("key")[start : start + len(offsets) - 1], row, at - offsets[row] + begin, identity)
-            pending.append((around, np.column_stack([identity, value.view(np.int64), room_before << 16 | room_after])))
+            pending.append((around, np.column_stack([identity, value.view(np.int64), room_before << 16 | room_after]), np.isin(value.view(np.int64), common)))
             waiting += len(at)
             if waiting > 50_000:
                 yield runs()
@@ -255,6 +260,49 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         yield runs()
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct stretches around the suffixes of each run: how far they start before the anchor, and the hashes of their two parts.
+
+    ``copies`` is 1 for a stretch seen once so far and 2 for one seen more often. Rows
+    with 0 copies are the outermost of the stretches around a suffix that are known to repeat.
+    """
+    before = LENGTH - GRAM
+    back = np.arange(before + 1)
+    for batch in batches:
+        for run in batch.column("run"):
+            shared, rests, left, facts = decode_run(run.as_py(), LENGTH, before)
+            text, right = b"", []
+            for known, rest in zip(shared.tolist(), rests):
+                text = text[:known] + rest
+                right.append(text)
+            around = np.concatenate([left, np.frombuffer(b"".join(right), np.uint8).reshape(-1, LENGTH)], axis=1)
+            for i in range(0, len(around), 4096):
+                sums, some = prefix_hash(around[i : i + 4096].reshape(-1)), facts[i : i + 4096]
+                fits = ((some[:, 3] >> 16 & 0xFFFF)[:, None] >= back) & ((some[:, 3] & 0xFFFF)[:, None] >= LENGTH - back)
+                row, at = np.nonzero(fits)
+                anchor = row * around.shape[1] + before
+                parts = span_hash(sums, anchor - at, anchor), span_hash(sums, anchor, anchor - at + LENGTH)
+                order = np.lexsort(parts)
+                new = np.append(True, (parts[0][order][1:] != parts[0][order][:-1]) | (parts[1][order][1:] != parts[1][order][:-1]))[: len(order)]
+                group = np.cumsum(new) - 1
+                copies = np.minimum(np.bincount(group, (some[row, 3] >> 32)[order]).astype(np.int64), 2)
+                known = np.sort(order[copies[group] > 1])
+                outermost = np.concatenate([known[np.diff(row[known], prepend=-1) != 0], known[np.diff(row[known], append=-1) != 0]])
+                out = np.concatenate([order[new], outermost])
+                copies = np.append(copies, np.zeros(len(outermost), np.int64))
+                columns = [some[row[out], 0], some[row[out], 1], at[out], copies, *(x[out].view(np.int64) for x in parts)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id1", "id2", "back", "copies", "part1", "part2"])
+
+
+def _counted(runs: DataFrame) -> DataFrame:
+    """``(id1, id2, first, last)`` as from merging, by counting equal stretches."""
+    stretches = runs.mapInArrow(_stretches, "id1 bigint, id2 bigint, back bigint, copies bigint, part1 bigint, part2 bigint")
+    repeated = stretches.groupBy("part1", "part2").agg(F.sum("copies").alias("n")).where(F.col("n") > 1).select("part1", "part2")
+    found = stretches.where(F.col("copies") == 1).join(if_small(saved(repeated)), ["part1", "part2"], "left_semi")
+    found = found.select("id1", "id2", "back").unionByName(stretches.where(F.col("copies") == 0).select("id1", "id2", "back"))
+    return found.groupBy("id1", "id2").agg(F.max("back").alias("first"), F.min("back").alias("last"))
+
+
 def _repeats(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(identity, first, last)``: the outermost repeated stretches around each anchor, as starts before it."""
     before = LENGTH - GRAM
@@ -343,19 +391,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(content_key("text").alias("key"), "text").where(F.octet_length("text") >= LENGTH)
     grams = saved(texts.mapInArrow(_anchor_hashes, "key binary, grams array<bigint>"))
     copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    repeated = grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gram")
-    marked = grams.select("key", F.explode("grams").alias("gram")).join(repeated, "gram", "left_semi").groupBy("key").agg(F.collect_set("gram").alias("grams"))
+    repeated = grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    common = F.when(F.col("n") > MERGED_SUFFIXES, F.col("gram"))
+    marked = grams.select("key", F.explode("grams").alias("gram")).join(repeated, "gram").groupBy("key").agg(
+        F.collect_set("gram").alias("grams"), F.collect_set(common).alias("common")
+    )
     one = texts.join(marked, "key").dropDuplicates(["key"])
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     contexts = saved(
-        one.select("key", "text", "grams").mapInArrow(
+        one.select("key", "text", "grams", "common").mapInArrow(
             lambda batches: _contexts(batches, buckets), "bucket int, run binary, key binary, at array<bigint>, id1 array<bigint>, id2 array<bigint>"
         )
     )
     found = (
-        contexts.where(F.col("run").isNotNull()).select("bucket", "run").repartition(buckets, "bucket").sortWithinPartitions("bucket")
+        contexts.where(F.col("bucket") >= 0).select("bucket", "run").repartition(buckets, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_merge_bucket, "id1 bigint, id2 bigint, first bigint, last bigint")
     )
+    common_runs = contexts.where(F.col("bucket") < 0).select("run")
+    if not common_runs.isEmpty():
+        found = found.unionByName(_counted(common_runs))
     places = contexts.where(F.col("key").isNotNull()).select("key", F.explode(F.arrays_zip("at", "id1", "id2")).alias("p")).select("key", "p.*")
     spans = (
         places.join(found, ["id1", "id2"])

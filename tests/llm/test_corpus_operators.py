@@ -84,6 +84,21 @@ def test_repeated_passages_equal_brute_force(docs, rows, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_suffixes_with_common_first_bytes_are_counted_and_not_merged(docs, monkeypatch):
+    result = lambda: Counter(map(tuple, repeated_passages.without_repeats(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()))
+
+    def none_left(batches):
+        for batch in batches:
+            if batch.num_rows:
+                raise ValueError("suffixes that should be counted are merged in one task")
+            yield batch
+
+    merged = result()
+    monkeypatch.setattr(repeated_passages, "MERGED_SUFFIXES", 1, raising=False)
+    monkeypatch.setattr(repeated_passages, "_merge_bucket", none_left)
+    assert result() == merged
+
+
 def test_loser_tree_merges_front_coded_runs():
     draw = random.Random(5)
     texts = [bytes(draw.choice(b"ab") for _ in range(12)) for _ in range(500)]
