@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,7 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarra
     """The ids of all pieces, and how many each has.
 
     Many pieces are encoded as one text, with a special token between them. No piece
-    holds such a token's string, as pieces end where letters meet marks.
+    may hold such a token's string.
     """
     mark, name = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not t.content.isalnum())
     texts = [name.join([p.decode() for p in pieces[at : at + 256]]) + name for at in range(0, len(pieces), 256)]
@@ -126,12 +127,21 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarra
     return ids[ids != mark].astype(np.uint16), np.diff(marks, prepend=-1) - 1
 
 
+def _with_added_tokens(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    """Which texts may hold the string of an added token, in any case."""
+    found = np.zeros(len(texts), bool)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        found |= pc.fill_null(pc.match_substring(texts, token.content, ignore_case=True), False).to_numpy(zero_copy_only=False)
+    return found
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame:
     """``(doc_id, ids)``: the tokens of each text and the end id, as little-endian 16-bit integers.
 
     The tokenizer must treat words apart from each other, drop white space and
     lower the case, as the usual ones with word ends do; each distinct piece is
-    then encoded once for many texts. Null texts count as empty.
+    then encoded once for many texts. Texts with the string of an added token, which
+    has an id of its own, are encoded whole. Null texts count as empty.
     """
     with open(tokenizer_file, encoding="utf-8") as text:
         model = docs.sparkSession.sparkContext.broadcast(text.read())
@@ -139,18 +149,27 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model.value)
         for batch in regrouped(batches, "text", _TEXT_BYTES):
-            buffer, offsets = text_buffer(batch.column("text"))
+            texts = batch.column("text")
+            whole = _with_added_tokens(tokenizer, texts)
+            entire = [np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast(texts.filter(pa.array(whole)).to_pylist(), add_special_tokens=False)]
+            buffer, offsets = text_buffer(pc.if_else(pa.array(whole), "", texts))
             lowered = np.where((buffer >= 65) & (buffer <= 90), buffer | 0x20, buffer)
             code, counts, pieces = distinct_spans(lowered, offsets, _piece_spans)
             values, lengths = _encode_pieces(tokenizer, pieces)
-            # The end id is one more piece after each text.
-            values, ends = np.append(values, np.uint16(end)), np.concatenate([[0], np.cumsum(lengths), [len(values) + 1]])
+            # The end id is one more piece after each text; the texts encoded whole are the pieces after it.
+            values = np.concatenate([values, np.array([end], np.uint16), *entire])
+            ends = np.concatenate([[0], np.cumsum(np.concatenate([lengths, [1], [len(x) for x in entire]]).astype(np.int64))])
+            number = len(pieces) + np.cumsum(whole)
             row = word = 0
             for count in counts:
                 used = int(count.sum())
-                own = np.insert(code[word : word + used], np.cumsum(count), len(pieces))
+                one = whole[row : row + len(count)]
+                places = np.concatenate([np.cumsum(count)[one], np.cumsum(count)])
+                last = np.concatenate([number[row : row + len(count)][one], np.full(len(count), len(pieces))])
+                order = np.argsort(np.concatenate([2 * np.flatnonzero(one), 2 * np.arange(len(count)) + 1]))
+                own = np.insert(code[word : word + used], places[order], last[order])
                 ids, lengths = gather_ragged(own, ends, values)
-                bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(count + 1)])]
+                bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(count + 1 + one)])]
                 column = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(count)), column], ["doc_id", "ids"])
                 row, word = row + len(count), word + used

@@ -231,6 +231,16 @@ def test_token_files_round_trip(docs, rows, nothing, tmp_path):
     assert token_files.round_trip(nothing, path, str(tmp_path / "none")).count() == 0
 
 
+def test_strings_of_special_tokens_get_their_ids(spark, tmp_path):
+    # Made-up texts with control strings.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["One<|endoftext|>Two words", "plain words", "<|endoftext|>", None, "<|ENDOFTEXT|> x<|startoftext|><|endoftext|>y", "", "<|endoftext", "last one"]
+    found = token_files.round_trip(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1), path, str(tmp_path / "files"))
+    expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in found.collect()} == expected
+
+
 def test_decoding_can_start_at_any_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 400_000) % 5000
     coder = token_files.Coder(token_files.frequency_table(np.bincount(ids, minlength=5000)))
