@@ -39,6 +39,24 @@ def is_white(buffer: np.ndarray) -> np.ndarray:
     return (buffer == 0x20) | ((buffer >= 0x09) & (buffer <= 0x0D))
 
 
+#: UTF-8 forms of the white space beyond ASCII, as integers.
+_WIDE_WHITE = np.array([int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
+
+
+def is_any_white(buffer: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white space, ASCII or not."""
+    white = is_white(buffer)
+    for size, lead in ((2, buffer == 0xC2), (3, (buffer >= 0xE1) & (buffer <= 0xE3))):
+        at = np.flatnonzero(lead[: len(buffer) - size + 1])
+        value = np.zeros(len(at), np.int64)
+        for i in range(size):
+            value = value << 8 | buffer[at + i]
+        at = at[np.isin(value, _WIDE_WHITE)]
+        for i in range(size):
+            white[at + i] = True
+    return white
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -157,12 +175,17 @@ def chunk_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     """
     if not len(buffer):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    white = is_white(buffer)
+    white = is_any_white(buffer)
     edge = np.zeros(len(buffer) + 1, bool)
     edge[offsets] = True
     edge, ends = edge[:-1], edge[1:]
     before = np.append(False, white[:-1])
-    last = white & ~np.append(white[1:], True) & ~ends
+    # The first byte of the last character.
+    at = np.flatnonzero(white & ~np.append(white[1:], True) & ~ends)
+    for _ in range(2):
+        at = at - ((buffer[at] & 0xC0) == 0x80)
+    last = np.zeros(len(buffer), bool)
+    last[at] = True
     blank = np.append(False, buffer[:-1] == 0x20)
     start = np.flatnonzero(edge | (white & (~before | last)) | (~white & before & ~blank))
     return start, np.append(start[1:], len(buffer))

@@ -11,7 +11,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -210,6 +212,27 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs, nothing):
     assert len(found) == docs.count() and byte_pairs.encoded(nothing, tokens).count() == 0
 
 
+def test_chunks_split_like_the_whole_text():
+    draw = random.Random(9)
+    split = regex.compile(byte_pairs.PATTERN).findall
+    parts = ["a", "é", "'s", "7", "!", "語", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u200b", "\u2028", "\u202f", "\u205f", "\u3000"]
+    texts = ["a\n\n\u3000b", *("".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(5000))]
+    buffer, offsets = arrays.text_buffer(pa.array(texts))
+    chunks = [bytes(buffer[a:b]).decode() for a, b in zip(*arrays.chunk_spans(buffer, offsets))]
+    assert [p for c in chunks for p in split(c)] == [p for t in texts for p in split(t)]
+
+
+def test_wide_blanks_after_line_feeds_give_the_tokens_of_the_library(spark):
+    tokens = byte_pairs.read_ranks()
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    texts = ["a\n\n\u3000b\n\n\u3000c", "a  \xa0b", "\u3000 \n\n\xa0 \u2003x \u3000"]
+    docs = spark.createDataFrame([(i, t, "en", "h") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    expected = {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["ids"] for r in byte_pairs.encoded(docs, tokens).collect()} == expected
+    counts = token_rollups.token_counts(docs, token_rollups.default_rank_files()).where("tokenizer = 'byte_bpe_50k'").collect()
+    assert {r["doc_id"]: r["tokens"] for r in counts} == {i: len(ids) for i, ids in expected.items()}
+
+
 def test_merge_replay_follows_ranks_that_later_merges_undercut():
     tokens = [bytes([b]) for b in range(256)] + [b"ba", b"aba", b"ab", b"abab", b"aa", b"aaaa"]
     library = tiktoken.Encoding("test", pat_str=r"\S+", mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
