@@ -81,7 +81,7 @@ class Rollups:
         if self._committed(batch):
             return False
         sums = changes.groupBy(*GROUP).agg(F.sum("documents").cast("bigint").alias("documents"), F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"))
-        sums.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
+        sums.write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
         return True
 
     def totals(self) -> DataFrame:

@@ -300,6 +300,16 @@ def test_replayed_batches_change_no_totals(spark, docs, tmp_path):
     assert rollups.totals().count() == 0
 
 
+def test_sums_of_a_batch_are_not_gathered_in_one_task(spark, tmp_path):
+    changes = spark.range(1000).select(F.col("id").cast("string").alias("source"), F.lit("en").alias("lang"), F.lit("t").alias("tokenizer"), F.lit(1).alias("documents"), F.lit(2).alias("tokens"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_rollups.Rollups(spark, str(tmp_path)).commit("1", changes)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("batch=1/*.parquet"))) > 1
+
+
 def test_quality_network_on_held_out_texts():
     good = [prose(i, 80) for i in range(300)]
     bad = [" ".join(w + "$$$" for w in prose(1000 + i, 80).split()) if i % 2 else " ".join(w for w in prose(1000 + i, 8).split() for _ in range(12)) for i in range(300)]
