@@ -141,9 +141,10 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> ByteNetwork:
     chosen = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes")).join(F.broadcast(low.unionByName(high)), "doc_id")
     kept, size = [], 0
     for r in chosen.select("bytes", "quality").orderBy(mixed).toLocalIterator():
+        # A text that does not fit is left out; shorter ones after it may.
+        if size + len(r["bytes"]) > SAMPLE_BYTES:
+            continue
         size += len(r["bytes"])
-        if size > SAMPLE_BYTES:
-            break
         kept.append((bytes(r["bytes"]), r["quality"]))
     network = ByteNetwork(seed)
     return network.fit([t for t, _ in kept], np.array([q for _, q in kept], float)) if kept else network

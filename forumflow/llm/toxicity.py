@@ -121,9 +121,10 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> OrdinalModel:
     chosen = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes")).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     texts, grades, size = [], [], 0
     for r in chosen.select("bytes", "toxic").orderBy(mixed).toLocalIterator():
+        # A text that does not fit is left out; shorter ones after it may.
+        if size + len(r["bytes"]) > SAMPLE_BYTES:
+            continue
         size += len(r["bytes"])
-        if size > SAMPLE_BYTES:
-            break
         texts.append(bytes(r["bytes"]))
         grades.append(r["toxic"])
     grades = np.array(grades, int)

@@ -310,6 +310,22 @@ def test_sums_of_a_batch_are_not_gathered_in_one_task(spark, tmp_path):
     assert len(list(tmp_path.glob("batch=1/*.parquet"))) > 1
 
 
+@pytest.mark.parametrize("module, owner, label", [(quality_classifier, quality_classifier.ByteNetwork, "quality"), (toxicity, toxicity, "toxic")])
+def test_a_text_too_long_for_the_sample_leaves_the_others_in(spark, monkeypatch, module, owner, label):
+    seen, fit = [], owner.fit
+
+    def noted(*args, **options):
+        seen.extend(next(a for a in args if isinstance(a, list)))
+        return fit(*args, **options)
+
+    monkeypatch.setattr(owner, "fit", noted)
+    monkeypatch.setattr(module, "SAMPLE_BYTES", 5000)
+    texts = [prose(500 + i, 10) if i else prose(500, 5000) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    module.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias(label)))
+    assert sorted(seen) == sorted(t.encode() for t in texts[1:])
+
+
 def test_quality_network_on_held_out_texts():
     good = [prose(i, 80) for i in range(300)]
     bad = [" ".join(w + "$$$" for w in prose(1000 + i, 80).split()) if i % 2 else " ".join(w for w in prose(1000 + i, 8).split() for _ in range(12)) for i in range(300)]
