@@ -11,6 +11,7 @@ from forumflow.llm import (
     byte_pairs,
     decontamination,
     near_duplicates,
+    packing,
     quality_classifier,
     quality_rules,
     repeated_passages,
@@ -86,8 +87,19 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.totals()
 
 
+def word_tokenizer() -> str:
+    """The vocabulary with word ends of the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids, read back from the token files."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = token_files.round_trip(documents(spark, source_dir), tokenizer, new_folder(spark, "token-files"))
+    rows = token_files.round_trip(documents(spark, source_dir), word_tokenizer(), new_folder(spark, "token-files"))
     return rows.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of each document's tokens in training sequences of 2048, with a checksum of each piece."""
+    pieces = packing.pieces(documents(spark, source_dir), word_tokenizer())
+    length = (F.octet_length("ids") / 4).cast("bigint")
+    return packing.packed(saved(pieces.select("doc_id", "piece", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"))))

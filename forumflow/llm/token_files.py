@@ -34,7 +34,8 @@ CHECKPOINT_STEPS = 128
 END = 1
 _SCALE = 20
 _LOW = np.uint64(1 << 31)
-_TEXT_BYTES = 24 << 20
+_TEXT_BYTES = 16 << 20
+_PIECES = 1 << 13
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:
@@ -116,15 +117,19 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarra
     """The ids of all pieces, and how many each has.
 
     Many pieces are encoded as one text, with a special token between them. No piece
-    may hold such a token's string.
+    may hold such a token's string. The library's results are large, so only a few
+    thousand pieces have theirs at a time.
     """
     mark, name = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not t.content.isalnum())
-    texts = [name.join([p.decode() for p in pieces[at : at + 256]]) + name for at in range(0, len(pieces), 256)]
-    ids = np.array([i for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.int64)
+    found = [np.empty(0, np.uint16)]
+    for first in range(0, len(pieces), _PIECES):
+        texts = [name.join([p.decode() for p in pieces[at : at + 256]]) + name for at in range(first, min(first + _PIECES, len(pieces)), 256)]
+        found.extend(np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    ids = np.concatenate(found)
     marks = np.flatnonzero(ids == mark)
     if len(marks) != len(pieces):
         raise ValueError("the tokenizer does not keep pieces apart")
-    return ids[ids != mark].astype(np.uint16), np.diff(marks, prepend=-1) - 1
+    return ids[ids != mark], np.diff(marks, prepend=-1) - 1
 
 
 def _with_added_tokens(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
@@ -145,6 +150,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame
     """
     with open(tokenizer_file, encoding="utf-8") as text:
         model = docs.sparkSession.sparkContext.broadcast(text.read())
+    if Tokenizer.from_str(model.value).get_vocab_size() > 1 << 16:
+        raise ValueError("ids of this vocabulary do not fit in 16 bits")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model.value)
@@ -180,12 +187,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        total += np.bincount(_binary_ids(batch.column("ids"))[0], minlength=1 << 16)
+        total += np.bincount(binary_ids(batch.column("ids"))[0], minlength=1 << 16)
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
 
-def _binary_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def binary_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a binary column and the number in each row."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     if not len(column) or offsets[-1] == offsets[0]:
@@ -221,7 +228,7 @@ def write(tokens: DataFrame, folder: str) -> np.ndarray:
             )
 
         for batch in batches:
-            values, each = _binary_ids(batch.column("ids"))
+            values, each = binary_ids(batch.column("ids"))
             ends = np.cumsum(each)
             for name, a, b in zip(batch.column("doc_id").to_pylist(), (ends - each).tolist(), ends.tolist()):
                 ids.append(values[a:b])
