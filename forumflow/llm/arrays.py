@@ -191,12 +191,12 @@ def chunk_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return start, np.append(start[1:], len(buffer))
 
 
-def distinct_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
+def numbered_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Numbers the distinct substrings that ``spans`` cuts the rows into.
 
     Returns the number of each substring in order, how many each row has
-    (a list of arrays, one for each block of rows), and the distinct
-    substrings by number. They are told apart by a 64-bit hash.
+    (a list of arrays, one for each block of rows), and by number the hash of each distinct
+    substring with a place where it stands, as start and end. They are told apart by a 64-bit hash.
     """
     starts, ends, hashes, counts = [], [], [], []
     for first, stop in row_blocks(offsets):
@@ -207,9 +207,20 @@ def distinct_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.n
         starts.append(start + offsets[first])
         ends.append(end + offsets[first])
     if not hashes:
-        return np.empty(0, np.int64), [], []
+        none = np.empty(0, np.int64)
+        return none, [], none.astype(np.uint64), none, none
     code, known = pd.factorize(np.concatenate(hashes))
     at = np.empty(len(known), np.int64)
     at[code[::-1]] = np.arange(len(code))[::-1]
+    return code.astype(np.int32), counts, known, np.concatenate(starts)[at], np.concatenate(ends)[at]
+
+
+def substrings(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     data = memoryview(buffer)
-    return code.astype(np.int32), counts, [bytes(data[a:b]) for a, b in zip(np.concatenate(starts)[at].tolist(), np.concatenate(ends)[at].tolist())]
+    return [bytes(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+
+
+def distinct_spans(buffer: np.ndarray, offsets: np.ndarray, spans) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
+    """As ``numbered_spans``, with the distinct substrings themselves."""
+    code, counts, _, starts, ends = numbered_spans(buffer, offsets, spans)
+    return code, counts, substrings(buffer, starts, ends)

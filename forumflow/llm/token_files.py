@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumflow.llm.arrays import distinct_spans, gather_ragged, regrouped, text_buffer, words
+from forumflow.llm.arrays import gather_ragged, numbered_spans, regrouped, substrings, text_buffer, words
 from forumflow.llm.tables import saved
 
 LANES = 1024
@@ -34,8 +35,9 @@ CHECKPOINT_STEPS = 128
 END = 1
 _SCALE = 20
 _LOW = np.uint64(1 << 31)
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 4 << 20
 _PIECES = 1 << 13
+_REMEMBERED = 1 << 20
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:
@@ -113,23 +115,55 @@ def _piece_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all pieces, and how many each has.
+class _PieceEncoder:
+    """Ids of pieces, remembered from one block of text to the next.
 
-    Many pieces are encoded as one text, with a special token between them. No piece
-    may hold such a token's string. The library's results are large, so only a few
-    thousand pieces have theirs at a time.
+    No piece may hold the string of a special token.
     """
-    mark, name = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not t.content.isalnum())
-    found = [np.empty(0, np.uint16)]
-    for first in range(0, len(pieces), _PIECES):
-        texts = [name.join([p.decode() for p in pieces[at : at + 256]]) + name for at in range(first, min(first + _PIECES, len(pieces)), 256)]
-        found.extend(np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-    ids = np.concatenate(found)
-    marks = np.flatnonzero(ids == mark)
-    if len(marks) != len(pieces):
-        raise ValueError("the tokenizer does not keep pieces apart")
-    return ids[ids != mark], np.diff(marks, prepend=-1) - 1
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.mark, self.name = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not t.content.isalnum())
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.ends = np.empty(0, np.uint16), np.zeros(1, np.int64)
+
+    def _encoded(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has.
+
+        Many pieces are encoded as one text, with a special token between them. The library's
+        results are large, so only a few thousand pieces have theirs at a time.
+        """
+        found = [np.empty(0, np.uint16)]
+        for first in range(0, len(pieces), _PIECES):
+            texts = [self.name.join([p.decode() for p in pieces[at : min(at + 256, first + _PIECES)]]) + self.name for at in range(first, min(first + _PIECES, len(pieces)), 256)]
+            found.extend(np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        ids = np.concatenate(found)
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) != len(pieces):
+            raise ValueError("the tokenizer does not keep pieces apart")
+        return ids[ids != self.mark], np.diff(marks, prepend=-1) - 1
+
+    def encode(self, buffer: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pieces of ``buffer``, and how many each has."""
+        if len(self.hashes) > _REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes if len(self.hashes) else np.ones(len(hashes), bool))
+        new = new[np.argsort(hashes[new])]
+        ids, lengths = self._encoded(substrings(buffer, starts[new], ends[new]))
+        at = np.searchsorted(self.hashes, hashes[new])
+        self.numbers = np.insert(self.numbers, at, len(self.ends) - 1 + np.arange(len(new)))
+        self.hashes = np.insert(self.hashes, at, hashes[new])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, ids])
+        return gather_ragged(self.numbers[np.searchsorted(self.hashes, hashes)], self.ends, self.ids)
+
+
+#: One for each vocabulary that a worker has in use, for as long as Spark keeps the worker.
+_piece_encoder = lru_cache(maxsize=1)(_PieceEncoder)
 
 
 def _with_added_tokens(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
@@ -154,25 +188,26 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame
         raise ValueError("ids of this vocabulary do not fit in 16 bits")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model.value)
+        encoder = _piece_encoder(model.value)
+        tokenizer = encoder.tokenizer
         for batch in regrouped(batches, "text", _TEXT_BYTES):
             texts = batch.column("text")
             whole = _with_added_tokens(tokenizer, texts)
             entire = [np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast(texts.filter(pa.array(whole)).to_pylist(), add_special_tokens=False)]
             buffer, offsets = text_buffer(pc.if_else(pa.array(whole), "", texts))
             lowered = np.where((buffer >= 65) & (buffer <= 90), buffer | 0x20, buffer)
-            code, counts, pieces = distinct_spans(lowered, offsets, _piece_spans)
-            values, lengths = _encode_pieces(tokenizer, pieces)
+            code, counts, *pieces = numbered_spans(lowered, offsets, _piece_spans)
+            values, lengths = encoder.encode(lowered, *pieces)
             # The end id is one more piece after each text; the texts encoded whole are the pieces after it.
             values = np.concatenate([values, np.array([end], np.uint16), *entire])
             ends = np.concatenate([[0], np.cumsum(np.concatenate([lengths, [1], [len(x) for x in entire]]).astype(np.int64))])
-            number = len(pieces) + np.cumsum(whole)
+            number = len(pieces[0]) + np.cumsum(whole)
             row = word = 0
             for count in counts:
                 used = int(count.sum())
                 one = whole[row : row + len(count)]
                 places = np.concatenate([np.cumsum(count)[one], np.cumsum(count)])
-                last = np.concatenate([number[row : row + len(count)][one], np.full(len(count), len(pieces))])
+                last = np.concatenate([number[row : row + len(count)][one], np.full(len(count), len(pieces[0]))])
                 order = np.argsort(np.concatenate([2 * np.flatnonzero(one), 2 * np.arange(len(count)) + 1]))
                 own = np.insert(code[word : word + used], places[order], last[order])
                 ids, lengths = gather_ragged(own, ends, values)
