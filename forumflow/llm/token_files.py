@@ -162,8 +162,10 @@ class _PieceEncoder:
         return gather_ragged(self.numbers[np.searchsorted(self.hashes, hashes)], self.ends, self.ids)
 
 
-#: One for each vocabulary that a worker has in use, for as long as Spark keeps the worker.
-_piece_encoder = lru_cache(maxsize=1)(_PieceEncoder)
+@lru_cache(maxsize=1)
+def _piece_encoder(model: str) -> _PieceEncoder:
+    """The encoder of a vocabulary, kept for as long as Spark keeps the worker."""
+    return _PieceEncoder(model)
 
 
 def _with_added_tokens(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
