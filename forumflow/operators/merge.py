@@ -1,11 +1,15 @@
 """Upserts into Parquet tables without a table format.
 
-A keyed table is partitioned by a hash bucket of its key. Merging a batch
-rewrites only the buckets the batch touches: their current rows and the
-batch rows are reduced to one row per key by a total order, then those
-buckets are replaced with dynamic partition overwrite. The reduction is a
-commutative, idempotent "keep the greatest", so batches may arrive in any
-order and any batch may be applied twice.
+A merged table is its last compacted version plus a log of the batches that
+came after it. Merging a batch only appends to the log, and a reader takes per
+key the first row by a total order. "Keep the first" is commutative and
+idempotent, so batches may arrive in any order and any batch may be applied
+twice. Stored rows are never deleted or moved: a run that stops at any point
+loses nothing, and repeating it repairs what it left half done.
+
+Once the log has grown to half the size of the version below it, both are
+compacted into a new version. Each row is thus rewritten a few times over the table's
+life, not with every batch.
 """
 
 from __future__ import annotations
@@ -16,57 +20,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.operators.latest import latest_per_key
-from forumflow.session import checkpoint_dir
 from forumflow.sources.tables import TableStore
 
-BUCKET_COLUMN = "key_bucket"
 
+class MergedTable:
+    """Table ``name`` of ``store`` with one row per ``key``: the first by ``order``.
+
+    Rows that tie on ``order`` are settled by the greatest row, column by column (nulls
+    lowest), so that the pick never depends on arrival order. ``partition_column`` may name a
+    column that all versions of a key share (a vote's month); reads restricted to it then
+    skip the other partitions.
+    """
 
-def key_bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    def __init__(self, store: TableStore, name: str, key: str | Sequence[str], order: Sequence[Column], partition_column: str | None = None):
+        self.store, self.name = store, name
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.order = list(order)
+        self.partition_by = [partition_column] if partition_column else []
 
+    def _first(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, [*self.order, *[F.col(f"`{c}`").desc_nulls_last() for c in rows.columns]])
 
-def merge_greatest(
-    store: TableStore,
-    name: str,
-    batch: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[Column],
-    buckets: int = 64,
-    partition_column: str | None = None,
-) -> None:
-    """Upsert ``batch`` into table ``name``, keeping per ``key`` the first row by ``order``.
+    def _log(self) -> str:
+        return f"{self.store.path(self.name)}/_log"
 
-    The table is partitioned by a hash bucket of the key, or by
-    ``partition_column`` when every version of a key is known to carry the
-    same value there (a vote's day, a window's start). Time partitions keep
-    a batch's rewrite to the periods it touches.
-    """
-    key = [key] if isinstance(key, str) else list(key)
-    spark = batch.sparkSession
-    columns = batch.columns
-    part = partition_column or BUCKET_COLUMN
-    incoming = batch if partition_column else batch.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-    if store.exists(name):
-        touched = [r[0] for r in incoming.select(part).distinct().collect()]
-        current = store.read(name, incoming.schema, [part])
-        current = current.where(F.col(part).isin([t for t in touched if t is not None]) | (
-            F.col(part).isNull() if None in touched else F.lit(False)
-        ))
-        incoming = current.select(*incoming.columns).unionByName(incoming)
-    # Versions tied on ``order`` are settled by the greatest row, column by
-    # column (nulls lowest), so the pick never depends on arrival order.
-    settle = [F.col(f"`{c}`").desc_nulls_last() for c in columns]
-    ranked = latest_per_key(incoming, key, [*order, *settle])
-    # Cut lineage from the files about to be replaced.
-    checkpoint_dir(spark)
-    merged = ranked.checkpoint(eager=True)
-    store.replace_partitions(merged, name, [part])
-
-
-def read_merged(store: TableStore, name: str, hidden: Sequence[str] = ()) -> DataFrame:
-    """The merged table, registered in the catalog, without its partition helpers."""
-    df = store.spark.read.parquet(store.path(name))
-    parts = [c for c in (BUCKET_COLUMN, *hidden) if c in df.columns]
-    store.register(name, df.schema, parts)
-    return df.drop(*parts)
+    def merge(self, batch: DataFrame) -> None:
+        """Upserts ``batch``."""
+        self._first(batch).write.mode("append").partitionBy(*self.partition_by).parquet(self._log())
+        log = self.store.size(self._log())
+        if log and 3 * log >= self.store.size(self.store.path(self.name)):
+            self.compact()
+
+    def exists(self) -> bool:
+        """Whether any batch has been merged."""
+        return bool(self.store.version(self.name) or self.store.size(self._log()))
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table; ``where`` restricts it by columns that all versions of a key share."""
+        spark, version, log = self.store.spark, self.store.version(self.name), self._log()
+        stored = [spark.read.parquet(path) for path, filled in ((version, version), (log, self.store.size(log))) if filled]
+        if where is not None:
+            stored = [rows.where(where) for rows in stored]
+        if len(stored) == 1 and version:
+            return stored[0]
+        rows = stored[0] if len(stored) == 1 else stored[0].unionByName(stored[1], allowMissingColumns=True)
+        return self._first(rows)
+
+    def compact(self) -> None:
+        """Writes the table as a new version with one row per key, and registers it in the catalog."""
+        rows = self.read()
+        self.store.overwrite(rows, self.name, self.partition_by)

@@ -1,7 +1,7 @@
 """Post-level reports and the current-version tables.
 
 ``posts_latest_merge`` and ``users_latest_merge`` maintain one row per Id
-with the latest version, by hash-bucketed upserts (see
+with the latest version, by upserts that only append (see
 ``operators.merge``). ``incremental_load`` keeps a day-partitioned copy of
 comments where each batch replaces exactly the days it covers.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions import post_type_id, utc_day
-from forumflow.operators.merge import merge_greatest, read_merged
+from forumflow.operators.merge import MergedTable
 from forumflow.plans.entities import current_posts, current_questions, post_version_order, typed_current_posts, user_version_order
 from forumflow.plans.silver import decode_binary
 from forumflow.session import use_utc
@@ -125,14 +125,20 @@ def stratified_post_sample_job(spark: SparkSession, source_dir: str, fraction: f
     return stratified_post_sample(Source(spark, source_dir).posts, fraction, seed)
 
 
+def current_posts_table(store: TableStore, name: str = "current_posts") -> MergedTable:
+    """The stored table with the latest version of each post."""
+    return MergedTable(store, name, "Id", post_version_order())
+
+
 def posts_latest_merge_job(
     spark: SparkSession, source_dir: str, store: TableStore | None = None, table_name: str = "current_posts"
 ) -> DataFrame:
     """Upsert all post rows into the current-posts table and return it."""
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
-    merge_greatest(store, table_name, current_post_rows(Source(spark, source_dir).posts), "Id", post_version_order())
-    return read_merged(store, table_name)
+    table = current_posts_table(store, table_name)
+    table.merge(current_post_rows(Source(spark, source_dir).posts))
+    return table.read()
 
 
 def users_latest_merge_job(
@@ -141,18 +147,21 @@ def users_latest_merge_job(
     """Upsert all user rows into the current-users table and return it."""
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
-    merge_greatest(store, table_name, decode_binary(Source(spark, source_dir).users), "Id", user_version_order())
-    return read_merged(store, table_name)
+    table = MergedTable(store, table_name, "Id", user_version_order())
+    table.merge(decode_binary(Source(spark, source_dir).users))
+    return table.read()
 
 
-def load_comment_days(store: TableStore, batch: DataFrame, table_name: str = "comments_by_day", files_per_day: int = 1) -> None:
+def load_comment_days(store: TableStore, batch: DataFrame, table_name: str = "comments_by_day", rows_per_file: int = 5_000_000) -> None:
     """Replace exactly the days ``batch`` covers in the day-partitioned comments table.
 
-    Rows are gathered by day first, so that a day has at most ``files_per_day`` files.
+    Rows are gathered by day first. A day has a file for each ``rows_per_file`` of its rows, about, and as many tasks write it.
     """
     rows = decode_binary(batch).withColumn("day", utc_day("CreationDate"))
-    rows = rows.repartition("day", F.pmod(F.xxhash64("Id"), F.lit(files_per_day)))
-    store.replace_partitions(rows, table_name, ["day"])
+    sizes = rows.groupBy("day").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files"))
+    # One row for each day of the batch.
+    spread = rows.join(F.broadcast(sizes), "day").repartition("day", F.pmod(F.xxhash64("Id"), F.col("files")))
+    store.replace_partitions(spread.select(*rows.columns), table_name, ["day"])
 
 
 def incremental_load_job(

@@ -1,14 +1,110 @@
-"""User profile reports: location segments, reputation distribution, badges."""
+"""User profiles: the dimension with history, location segments, reputation distribution, badges."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumflow.functions import whole_number
-from forumflow.plans.entities import current_users
+from forumflow.functions import month_start, utc_day, whole_number
+from forumflow.operators.latest import latest_per_key
+from forumflow.operators.merge import MergedTable
+from forumflow.plans.activity import user_activity_events
+from forumflow.plans.entities import current_users, typed_current_posts
+from forumflow.plans.posts import question_answer_times
+from forumflow.plans.silver import decode_binary
+from forumflow.plans.velocity import DEFAULT_AS_OF, as_of_column
 from forumflow.session import use_utc
-from forumflow.sources import Source
+from forumflow.sources import Source, TableStore
+
+
+# -- profiles with history ---------------------------------------------------
+
+
+def _version_order() -> list[Column]:
+    """Of versions dated alike, the one that the current-users table prefers comes first."""
+    return [whole_number("Reputation", "bigint").desc_nulls_last(), F.col("Views").desc_nulls_last()]
+
+
+def profile_periods(versions: DataFrame) -> DataFrame:
+    """Versions of users with the period in which each held: from ``valid_from`` until the next version of the same Id."""
+    settle = [F.col(c).desc_nulls_last() for c in versions.columns]
+    ends = F.lead("valid_from").over(Window.partitionBy("Id").orderBy("valid_from"))
+    periods = latest_per_key(versions, ["Id", "valid_from"], [*_version_order(), *settle]).withColumn("valid_to", ends)
+    rest = [c for c in versions.columns if c not in ("Id", "valid_from")]
+    return periods.select("Id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *rest)
+
+
+class ProfileHistory:
+    """The stored table of all known profile versions and their periods.
+
+    Only users that a batch names get new periods. Versions are only ever added, so a period can
+    only get shorter: of two rows for one version, the one that ends first is the newer. This is
+    why batches may come in any order, and any of them twice.
+    """
+
+    def __init__(self, store: TableStore, name: str = "user_dimension_history"):
+        self.table = MergedTable(store, name, ["Id", "valid_from"], [F.col("valid_to").asc_nulls_last(), *_version_order()])
+
+    def add(self, users: DataFrame) -> None:
+        """Merges ``users`` rows, each a version from its LastAccessDate on."""
+        versions = decode_binary(users).withColumnRenamed("LastAccessDate", "valid_from")
+        if self.table.exists():
+            known = self.table.read().join(users.select("Id").distinct(), "Id", "left_semi")
+            versions = versions.unionByName(known.select(*versions.columns))
+        self.table.merge(profile_periods(versions))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+# -- reports -------------------------------------------------------------------
+
+
+def badge_activity_lift(badges: DataFrame, events: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Per badge name: its holders' activity in the ``days`` after the award against those before.
+
+    ``events`` are those of ``user_activity_events``. Awards and activity are counted per user and day
+    first; the sums before and after a day then run over one user's days, however busy the user is.
+    """
+    awards = (
+        badges.select("Id", "UserId", "Name", "Date").dropDuplicates(["Id"])
+        .select(F.col("UserId").alias("user_id"), F.col("Name").alias("name"), utc_day("Date").alias("day"))
+        .where(F.date_add("day", days) < F.to_date(as_of_column(as_of)))
+        .groupBy("user_id", "day", "name").agg(F.count(F.lit(1)).alias("awards"))
+    )
+    active = events.select("user_id", utc_day("activity_time").alias("day"), F.lit(1).alias("n"))
+    marks = awards.select("user_id", "day", F.lit(0).alias("n"))
+    per_day = active.unionByName(marks).groupBy("user_id", "day").agg(F.sum("n").alias("n"))
+    span = Window.partitionBy("user_id").orderBy(F.unix_date("day"))
+    around = per_day.select(
+        "user_id", "day",
+        F.coalesce(F.sum("n").over(span.rangeBetween(-days, -1)), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("n").over(span.rangeBetween(1, days)), F.lit(0)).alias("after"),
+    )
+    return awards.join(around, ["user_id", "day"]).groupBy("name").agg(
+        F.sum("awards").alias("awards"),
+        F.count_distinct("user_id").alias("holders"),
+        F.sum(F.col("awards") * F.col("before")).alias("before"),
+        F.sum(F.col("awards") * F.col("after")).alias("after"),
+    ).withColumn("lift", F.try_divide(F.col("after").cast("double"), F.col("before")))
+
+
+def first_question_funnel(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per signup month: users, and how many asked, got an answer, accepted one and asked again."""
+    questions = typed_current_posts(posts, ["OwnerUserId", "CreationDate"]).where((F.col("post_type_id") == 1) & F.col("OwnerUserId").isNotNull())
+    askers = questions.groupBy(F.col("OwnerUserId").alias("user_id")).agg(
+        F.min(F.struct("CreationDate", "Id"))["Id"].alias("question_id"), (F.count(F.lit(1)) > 1).alias("again")
+    )
+    outcome = question_answer_times(posts).select("question_id", (F.col("answers") > 0).alias("answered"), F.col("accepted_answer_id").isNotNull().alias("accepted"))
+    cohorts = current_users(users, ["CreationDate"]).select(F.col("Id").alias("user_id"), month_start("CreationDate").alias("cohort_month"))
+    return cohorts.join(askers.join(outcome, "question_id"), "user_id", "left").groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("question_id").alias("asked"),
+        F.count_if("answered").alias("answered"),
+        F.count_if("accepted").alias("accepted"),
+        F.count_if("again").alias("asked_again"),
+        F.count_if(F.col("answered") & F.col("again")).alias("answered_asked_again"),
+    )
 
 
 def normalized_location(c: Column) -> Column:
@@ -90,3 +186,23 @@ def reputation_percentiles_job(spark: SparkSession, source_dir: str) -> DataFram
 def badge_counts_by_user_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return badge_counts_by_user(Source(spark, source_dir).badges)
+
+
+def user_dimension_history_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge all user rows into the stored profile history and return it."""
+    use_utc(spark)
+    history = ProfileHistory(store or TableStore.for_source(spark, source_dir))
+    history.add(Source(spark, source_dir).users)
+    return history.read()
+
+
+def badge_activity_lift_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    s = Source(spark, source_dir)
+    return badge_activity_lift(s.badges, user_activity_events(s.posts, s.comments, s.votes), as_of)
+
+
+def first_question_funnel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    s = Source(spark, source_dir)
+    return first_question_funnel(s.users, s.posts)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumflow.functions import utc_day
+from forumflow.functions import month_start, utc_day
+from forumflow.plans.entities import current_posts
 from forumflow.session import saved, use_utc
 from forumflow.sources import Source, TableStore
 
@@ -39,6 +40,26 @@ def vote_breakdown_per_post(votes: DataFrame) -> DataFrame:
     )
 
 
+def author_votes_by_month(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per author and month: the votes on their posts, and the net score up to that month.
+
+    Votes are counted per post and month before they meet the posts, so a question with very many
+    votes is a few rows. The running score goes over one author's months.
+    """
+    t = F.col("VoteTypeId")
+    counted = (
+        distinct_votes(votes.select("Id", "PostId", "VoteTypeId", "CreationDate"))
+        .groupBy("PostId", month_start("CreationDate").alias("month"))
+        .agg(F.count_if(t == UP).alias("up"), F.count_if(t == DOWN).alias("down"), F.count_if(t == ACCEPTED).alias("accepted"))
+    )
+    authors = current_posts(posts, ["OwnerUserId"]).where(F.col("OwnerUserId").isNotNull()).select(F.col("Id").alias("PostId"), F.col("OwnerUserId").alias("user_id"))
+    months = counted.join(authors, "PostId").groupBy("user_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("up", "down", "accepted")], F.count(F.lit(1)).alias("posts")
+    )
+    so_far = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("net_to_date", F.sum(F.col("up") - F.col("down")).over(so_far))
+
+
 def bounty_summary(votes: DataFrame) -> DataFrame:
     t = F.col("VoteTypeId")
     amount = F.coalesce(F.col("BountyAmount"), F.lit(0))
@@ -176,6 +197,10 @@ def approx_distinct_voters_per_post_job(spark: SparkSession, source_dir: str, rs
     return distinct_voters_per_post(_votes(spark, source_dir), rsd)
 
 
+def author_votes_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return author_votes_by_month(Source(spark, source_dir).posts, _votes(spark, source_dir))
+
+
 def late_vote_audit_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Late votes, written to the side table ``late_votes`` and returned."""
     store = store or TableStore(spark)

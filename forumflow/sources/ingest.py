@@ -189,6 +189,16 @@ def bronze_schema_setup_job(spark: SparkSession, source_dir: str, store: TableSt
     return small_frame(spark, rows, "table_name string, position int, column_name string, data_type string")
 
 
+def history_ingest_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Bronze table ``posthistory``, replaced in full and returned.
+
+    The files may hold times as true nanosecond timestamps, as the export does, or as whole epoch
+    nanoseconds; either way they are cut to the microsecond, never rounded.
+    """
+    use_utc(spark)
+    return load_table(store or TableStore(spark), "posthistory", Source(spark, source_dir).posthistory)
+
+
 # -- single-table operators ------------------------------------------------------
 
 

@@ -8,7 +8,8 @@ them by path.
 A table that is replaced in full gets a new version folder each time, and
 the newest one that was written to its end is the table. A load that fails
 midway leaves the old rows in place, readers keep the version they opened,
-and two loads at once don't disturb each other. Old versions stay until
+and two loads at once don't disturb each other. ``remove_replaced`` drops
+versions that the same run has written and replaced; older ones stay until
 whoever owns the storage removes them.
 """
 
@@ -37,6 +38,7 @@ class TableStore:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = f"{warehouse.rstrip('/')}/{database}.db"
         self.root = root.rstrip("/")
+        self._written: list[str] = []
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> "TableStore":
@@ -55,17 +57,48 @@ class TableStore:
 
     def path(self, name: str) -> str:
         """The folder of the table's current version; for tables that are never replaced in full, the table's own."""
-        return self._newest_version(name) or f"{self.root}/{name}"
-
-    def _newest_version(self, name: str) -> str | None:
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions/{name}")
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.listStatus(folder) if fs.exists(folder) else []
-        for version in sorted((v.getPath().getName() for v in found), reverse=True):
-            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{version}/_SUCCESS")):
+        return self.version(name) or f"{self.root}/{name}"
+
+    def version(self, name: str) -> str | None:
+        """The folder of the newest version that was written to its end, if the table has any."""
+        for version in sorted(self.names(f"{self.root}/_versions/{name}"), reverse=True):
+            if self.finished(f"{self.root}/_versions/{name}/{version}"):
                 return f"{self.root}/_versions/{name}/{version}"
         return None
 
+    def _at(self, path: str):
+        """The file system of ``path``, and the path as that file system takes it."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def finished(self, folder: str) -> bool:
+        """Whether a write into ``folder`` has come to its end."""
+        fs, path = self._at(f"{folder}/_SUCCESS")
+        return bool(fs.exists(path))
+
+    def names(self, folder: str) -> list[str]:
+        """Names of what lies in ``folder``; none if it does not exist."""
+        fs, path = self._at(folder)
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+    def size(self, folder: str) -> int:
+        """Bytes under ``folder``; 0 if it does not exist."""
+        fs, path = self._at(folder)
+        return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
+
+    def remove_replaced(self, name: str) -> int:
+        """Removes the versions of ``name`` that this store has written and replaced since; returns how many.
+
+        Versions of earlier runs stay: whoever owns the storage removes them. Frames read
+        from a removed version can't be used any more.
+        """
+        current, removed = self.path(name), 0
+        for version in [v for v in self._written if v.startswith(f"{self.root}/_versions/{name}/") and v != current]:
+            fs, path = self._at(version)
+            removed += bool(fs.delete(path, True))
+            self._written.remove(version)
+        return removed
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -86,6 +119,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         version = f"{self.root}/_versions/{name}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        self._written.append(version)
         writer.save(version)
         written = self.spark.read.schema(df.schema).parquet(version)
         return written.select(*[f"`{c}`" for c in df.columns]) if partition_by else written
@@ -104,12 +138,6 @@ class TableStore:
             .save(self.path(name))
         )
 
-    def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-
     # -- catalog ----------------------------------------------------------
 
     def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -158,8 +186,5 @@ class TableStore:
         return df
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
+        fs, path = self._at(self.path(name))
         return bool(fs.exists(path))

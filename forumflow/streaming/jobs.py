@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forumflow.functions import nanos_to_timestamp, utc_day, utf8_text
-from forumflow.operators.merge import merge_greatest, read_merged
+from forumflow.operators.merge import MergedTable
 from forumflow.plans.entities import post_version_order
 from forumflow.plans.silver import decode_binary
 from forumflow.plans.votes import DOWN, UP
@@ -69,35 +69,31 @@ def run_to_end(writer: DataStreamWriter, store: TableStore, name: str) -> None:
         raise query.exception()
 
 
-def _merge_sink(store: TableStore, table: str, key, order, partition_column: str | None = None) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_greatest(store, table, batch, key, order, partition_column=partition_column)
-
-    return sink
+def _merge_sink(table: MergedTable) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: table.merge(batch)
 
 
 # -- vote tallies -----------------------------------------------------------
 
 
-def vote_tally_sink(store: TableStore, seen: str = "votes_seen", table: str = "vote_daily_counts"):
+def vote_tally_sink(seen: MergedTable, counts: MergedTable):
     """foreachBatch sink: record each vote Id once, then recount the touched (post, day) keys.
 
-    Vote Ids are kept once in ``votes_seen`` (merged by Id), so a copy
+    Vote Ids are kept once in ``seen`` (merged by Id), so a copy
     arriving any number of batches later adds nothing. Counts for the keys
-    a batch touches are recomputed from ``votes_seen`` and merged into the
-    result, which makes replays idempotent.
+    a batch touches are recomputed from ``seen`` and merged into
+    ``counts``, which makes replays idempotent.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("Id", "PostId", "VoteTypeId", utc_day("CreationDate").alias("day")).withColumn(
             PERIOD, period_of("day")
         )
-        merge_greatest(store, seen, rows, "Id", [F.col("day").asc()], partition_column=PERIOD)
+        seen.merge(rows)
         touched = rows.select("PostId", "day", PERIOD).distinct()
         periods = [r[0] for r in touched.select(PERIOD).distinct().collect()]
         recount = (
-            store.spark.read.parquet(store.path(seen))
-            .where(F.col(PERIOD).isin(periods))
+            seen.read(F.col(PERIOD).isin(periods))
             .join(touched, ["PostId", "day", PERIOD], "left_semi")
             .groupBy(F.col("PostId").alias("post_id"), "day", PERIOD)
             .agg(
@@ -106,7 +102,7 @@ def vote_tally_sink(store: TableStore, seen: str = "votes_seen", table: str = "v
                 F.count_if(F.col("VoteTypeId") == DOWN).alias("down"),
             )
         )
-        merge_greatest(store, table, recount, ["post_id", "day"], [F.col("votes").desc()], partition_column=PERIOD)
+        counts.merge(recount)
 
     return sink
 
@@ -115,8 +111,10 @@ def votes_stream_daily_counts_job(spark: SparkSession, source_dir: str, store: T
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
     votes = read_stream(spark, source_dir, "votes")
-    run_to_end(votes.writeStream.foreachBatch(vote_tally_sink(store)), store, "vote_daily_counts")
-    return read_merged(store, "vote_daily_counts", [PERIOD]).select("post_id", "day", "votes", "up", "down")
+    seen = MergedTable(store, "votes_seen", "Id", [F.col("day").asc()], PERIOD)
+    counts = MergedTable(store, "vote_daily_counts", ["post_id", "day"], [F.col("votes").desc()], PERIOD)
+    run_to_end(votes.writeStream.foreachBatch(vote_tally_sink(seen, counts)), store, "vote_daily_counts")
+    return counts.read().select("post_id", "day", "votes", "up", "down")
 
 
 # -- first activity -----------------------------------------------------------
@@ -143,12 +141,9 @@ def first_activity_stream_job(spark: SparkSession, source_dir: str, store: Table
     """
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
-    order = [F.col("first_activity_date").asc(), F.col("kind_rank").asc()]
-    writer = activity_stream(spark, source_dir).writeStream.foreachBatch(
-        _merge_sink(store, "first_activity", "user_id", order)
-    )
-    run_to_end(writer, store, "first_activity")
-    return read_merged(store, "first_activity").select("user_id", "first_activity_date", "first_activity_type")
+    table = MergedTable(store, "first_activity", "user_id", [F.col("first_activity_date").asc(), F.col("kind_rank").asc()])
+    run_to_end(activity_stream(spark, source_dir).writeStream.foreachBatch(_merge_sink(table)), store, "first_activity")
+    return table.read().select("user_id", "first_activity_date", "first_activity_type")
 
 
 # -- current posts ----------------------------------------------------------
@@ -164,9 +159,9 @@ def posts_stream_upsert_job(spark: SparkSession, source_dir: str, store: TableSt
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
     posts = read_stream(spark, source_dir, "posts").select(*STREAMED_POST_COLUMNS)
-    writer = posts.writeStream.foreachBatch(_merge_sink(store, "current_posts_stream", "Id", post_version_order()))
-    run_to_end(writer, store, "current_posts_stream")
-    return read_merged(store, "current_posts_stream").select(*STREAMED_POST_COLUMNS)
+    table = MergedTable(store, "current_posts_stream", "Id", post_version_order())
+    run_to_end(posts.writeStream.foreachBatch(_merge_sink(table)), store, "current_posts_stream")
+    return table.read().select(*STREAMED_POST_COLUMNS)
 
 
 # -- comment dedup ------------------------------------------------------------
@@ -177,11 +172,9 @@ def comments_stream_dedup_job(spark: SparkSession, source_dir: str, store: Table
     use_utc(spark)
     store = store or TableStore.for_source(spark, source_dir)
     comments = decode_binary(read_stream(spark, source_dir, "comments")).withColumn(PERIOD, period_of("CreationDate"))
-    writer = comments.writeStream.foreachBatch(
-        _merge_sink(store, "comments_stream", "Id", [F.col("CreationDate").asc()], partition_column=PERIOD)
-    )
-    run_to_end(writer, store, "comments_stream")
-    return read_merged(store, "comments_stream", [PERIOD]).select(
+    table = MergedTable(store, "comments_stream", "Id", [F.col("CreationDate").asc()], PERIOD)
+    run_to_end(comments.writeStream.foreachBatch(_merge_sink(table)), store, "comments_stream")
+    return table.read().select(
         "Id", "PostId", "Score", "Text", "CreationDate", "UserId", "UserDisplayName"
     )
 
@@ -239,12 +232,9 @@ def trending_questions_window_job(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "PostId", "up_votes",
         period_of(F.col("w.start")).alias(PERIOD),
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _merge_sink(store, "trending_counts", ["window_start", "PostId"], [F.col("up_votes").desc()], partition_column=PERIOD)
-    )
-    run_to_end(writer, store, "trending_counts")
-    table = read_merged(store, "trending_counts", [PERIOD])
-    return rank_table(table)
+    table = MergedTable(store, "trending_counts", ["window_start", "PostId"], [F.col("up_votes").desc()], PERIOD)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(_merge_sink(table)), store, "trending_counts")
+    return rank_table(table.read())
 
 
 def rank_table(counts: DataFrame, k: int = 10) -> DataFrame:

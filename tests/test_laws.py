@@ -145,13 +145,14 @@ def test_stratified_sample_bounds_and_reproducibility(spark, dataset):
 def test_posts_merge_is_order_free_and_idempotent(spark, dataset):
     raw = posts.current_post_rows(Source(spark, dataset).posts)
     one = fresh_store(spark)
-    posts.merge_greatest(one, "current_posts", raw, "Id", posts.post_version_order())
-    batches = fresh_store(spark)
+    one = posts.current_posts_table(one)
+    one.merge(raw)
+    batches = posts.current_posts_table(fresh_store(spark))
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
     for part in [parts[2], parts[0], parts[2], parts[1], parts[0]]:
-        posts.merge_greatest(batches, "current_posts", part, "Id", posts.post_version_order())
-    a = rows_of_spark(posts.read_merged(one, "current_posts"))
-    b = rows_of_spark(posts.read_merged(batches, "current_posts"))
+        batches.merge(part)
+    a = rows_of_spark(one.read())
+    b = rows_of_spark(batches.read())
     assert sorted(a, key=str) == sorted(b, key=str)
     assert len({r[0] for r in a}) == len(a)
 

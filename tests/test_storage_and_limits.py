@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumflow.operators.graph import connected_components, pagerank
-from forumflow.plans import models, posts
+from forumflow.operators.merge import MergedTable
+from forumflow.plans import models, posts, users
 from forumflow.sources import Source, TableStore
 
 
@@ -81,3 +82,51 @@ def test_loading_one_day_changes_only_that_day(spark, tmp_path):
     posts.incremental_load_job(spark, source, store, first_day="2020-01-02", last_day="2020-01-02")
     stored = spark.read.parquet(store.path("comments_by_day"))
     assert sorted(r["Text"] for r in stored.collect()) == ["B", "D", "a", "c"]
+
+
+def test_merge_stopped_before_its_batch_is_complete_loses_nothing(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, "merge_test", str(tmp_path))
+    table = MergedTable(store, "t", "id", [F.col("n").desc()])
+    rows = lambda *r: spark.createDataFrame(r, "id bigint, n bigint")
+    table.merge(rows(*[(i, 0) for i in range(1000)]))
+    monkeypatch.setattr(MergedTable, "compact", lambda self: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.merge(rows(*[(i, 1) for i in range(500, 1500)]))
+    monkeypatch.undo()
+    found = lambda: {r["id"]: r["n"] for r in table.read().collect()}
+    expected = {i: int(i >= 500) for i in range(1500)}
+    assert found() == expected
+    table.merge(rows((7, 0), (7, 2), (501, 0)))
+    assert found() == expected | {7: 2}
+    table.compact()
+    assert found() == expected | {7: 2} and spark.table("merge_test.t").count() == 1500
+
+
+def test_only_versions_replaced_in_this_run_are_removed(spark, tmp_path):
+    earlier, store = TableStore(spark, "remove_test", str(tmp_path)), TableStore(spark, "remove_test", str(tmp_path))
+    earlier.overwrite(spark.range(1), "t")
+    for n in (2, 3, 4):
+        store.overwrite(spark.range(n), "t")
+    assert store.remove_replaced("t") == 2
+    assert len(os.listdir(tmp_path / "_versions" / "t")) == 2
+    assert store.read("t").count() == 4
+
+
+def test_late_and_repeated_profile_versions_split_periods(spark, tmp_path):
+    schema = (
+        "Id bigint, Reputation string, CreationDate timestamp, DisplayName string, LastAccessDate timestamp, AboutMe binary, Views int, "
+        "UpVotes int, DownVotes int, WebsiteUrl string, Location string, AccountId bigint"
+    )
+    day = lambda d: dt.datetime(2020, 1, d)
+    version = lambda i, d, name, views=0: (i, "1", None, name, day(d), None, views, 0, 0, None, None, None)
+    batches = [[version(1, 1, "a"), version(1, 20, "c"), version(2, 5, "x")], [version(1, 10, "b"), version(1, 20, "c"), version(1, 20, "C", 3)], [version(2, 2, "w")]]
+    expected = {
+        (1, day(1), day(10), False, "a"), (1, day(10), day(20), False, "b"), (1, day(20), None, True, "C"),
+        (2, day(2), day(5), False, "w"), (2, day(5), None, True, "x"),
+    }
+    for number, order in enumerate(([0, 1, 2], [2, 1, 0, 1, 0], [1, 0, 0, 2, 1])):
+        history = users.ProfileHistory(TableStore(spark, "history_test", str(tmp_path / str(number))))
+        for i in order:
+            history.add(spark.createDataFrame(batches[i], schema))
+        rows = history.read().select("Id", "valid_from", "valid_to", "is_current", "DisplayName").collect()
+        assert len(rows) == 5 and set(map(tuple, rows)) == expected
