@@ -97,7 +97,7 @@ def signatures(rows: np.ndarray, values: np.ndarray, n_rows: int, slots: int) ->
 
 def band_keys(times: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band of each signature."""
-    slots = times.view(np.uint64).reshape(len(times), bands, -1)
+    slots = times.view(np.uint64).reshape(len(times), bands, times.shape[1] // bands)
     key = np.broadcast_to(np.arange(bands, dtype=np.uint64), slots.shape[:2])
     for i in range(slots.shape[2]):
         key = mix(key ^ slots[:, :, i])
@@ -236,7 +236,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         parts = drawn.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("draw").alias("draw"))
         split = saved(
             parts.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.min("draw").alias("first"), F.sum(F.col("n") * F.col("n")).alias("within"))
+            .agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.min("draw").alias("first"), F.sum(F.col("n") * F.col("n")).alias("within"),
+                 F.max(F.struct("n", "component"))["component"].alias("largest"))
             .where(F.col("parts") > 1)
         )
         cost = split.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0]
@@ -244,9 +245,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
             break
         few, last = cost <= cheap, cost <= cheap or turn == len(LEADERS)
         leaders = 1 if last else LEADERS[turn]
-        apart = saved(drawn.join(if_small(split.select("bucket", "n", "first")), "bucket"))
-        # Draws are even over all 64-bit integers, so this share of a bucket's members leads.
-        leads = F.lit(few) | (F.col("draw") == F.col("first")) | (F.col("draw") / 2.0**64 + 0.5 < F.lit(leaders - 1) / F.col("n"))
+        apart = saved(drawn.join(if_small(split.select("bucket", "n", "first", "largest")), "bucket"))
+        # Any pair between components has a member outside the bucket's largest one, so these are enough on one side.
+        # Otherwise some lead: draws are even over all 64-bit integers, so this share of a bucket's members does.
+        drawn_first = (F.col("draw") == F.col("first")) | (F.col("draw") / 2.0**64 + 0.5 < F.lit(leaders - 1) / F.col("n"))
+        leads = F.col("component") != F.col("largest") if few else drawn_first
         left, right = (apart.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("draw", "key", "n_words", "component")], leads.alias(f"leads_{side}")) for side in "xy")
         other = left.where("leads_x").join(right, "bucket").where(
             (F.col("component_x") != F.col("component_y")) & _lengths_allow("n_words_x", "n_words_y", threshold)
@@ -284,8 +287,8 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     rows = near_duplicate_classes(docs)
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
     chosen = rows.where(F.col("class_key").isNotNull()).groupBy("class_key").agg(best.alias("best")).select("best.*")
-    chosen = saved(chosen.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")))
-    keyed = docs.withColumn("_text_key", content_key("text"))
+    chosen = if_small(saved(chosen.select("doc_id", "key")))
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"), content_key("text").alias("text_key"), "text")
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    named = keyed.where(~wordless).join(if_small(chosen), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-    return named.dropDuplicates(["doc_id", "_text_key"]).unionByName(keyed.where(wordless)).select(*docs.columns)
+    named = rows.where(~wordless).join(chosen, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("key")), "left_semi")
+    return named.dropDuplicates(["of", "text_key"]).unionByName(rows.where(wordless)).select("row.*")
