@@ -124,8 +124,11 @@ def boilerplate(docs: DataFrame, counts: DataFrame) -> DataFrame:
     frequent = saved(lines.groupBy("source", "hash").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS).select("source", "hash"))
     if frequent.isEmpty():
         return frequent.groupBy("source").agg(F.collect_list("hash").alias("common"))
-    classes = near_duplicate_classes(docs).select(F.col("key").alias("content"), F.coalesce("class_key", "key").alias("class")).distinct()
-    classes = saved(counts.select("source", "content").distinct().join(classes, "content"))
+    # Near copies count once. Only texts with such a line are compared; the others count as they are.
+    carriers = if_small(saved(lines.join(if_small(frequent), ["source", "hash"], "left_semi").select("content").distinct()))
+    compared = docs.select("doc_id", "text").join(carriers, content_key("text") == F.col("content"), "left_semi")
+    classes = near_duplicate_classes(compared).select(F.col("key").alias("content"), "class_key").distinct()
+    classes = saved(counts.select("source", "content").distinct().join(classes, "content", "left").select("source", "content", F.coalesce("class_key", "content").alias("class")))
     texts = classes.groupBy("source").agg(F.count_distinct("class").alias("texts"))
     carried = lines.join(if_small(frequent), ["source", "hash"], "left_semi").distinct().join(classes, ["source", "content"])
     common = carried.groupBy("source", "hash").agg(F.count_distinct("class").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS)
@@ -160,13 +163,13 @@ def cleaned(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, in the columns of ``docs``, without their boilerplate lines."""
     counts = measured(docs)
     common = boilerplate(docs, counts)
-    hosts = if_small(common.select(F.col("source").alias("_host"), F.col("common").alias("_common")), 10_000)
-    rows = docs.join(hosts, F.coalesce("source", F.lit("")) == F.col("_host"), "left")
-    left = F.filter(text_lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains("_common", _line_hash(x)), F.lit(False)))
-    verdicts = _judged(counts, common).where("kept").select(F.col("content").alias("_content"), F.col("source").alias("_of")).distinct()
-    return (
-        rows.join(verdicts, (content_key("text") == F.col("_content")) & (F.coalesce("source", F.lit("")) == F.col("_of")), "left_semi")
-        .withColumn("text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .select(*docs.columns)
+    host = F.coalesce("source", F.lit(""))
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), host.alias("host"), "text", content_key("text").alias("content"))
+    kept = _judged(counts, common).where("kept").select(F.col("source").alias("host"), "content").distinct()
+    left = F.filter(text_lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains("common", _line_hash(x)), F.lit(False)))
+    cut = (
+        rows.join(kept, ["host", "content"], "left_semi").join(if_small(common.withColumnRenamed("source", "host"), 10_000), "host", "left")
+        .withColumn("text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     )
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cut.select(*[changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns])
