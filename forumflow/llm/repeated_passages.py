@@ -43,6 +43,8 @@ LENGTH = 200
 GRAM = 50
 #: Suffixes are merged in one task if at most so many share their first ``GRAM`` bytes.
 MERGED_SUFFIXES = 10_000
+#: Suffixes with their surroundings that a task holds before it writes a run.
+RUN_ANCHORS = 50_000
 _OFFSET_BITS = 24
 
 
@@ -241,21 +243,24 @@ def _contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
             at, value = at[wanted], value[wanted]
             if not len(at):
                 continue
-            row = np.searchsorted(offsets, at, "right") - 1
-            room_before, room_after = np.minimum(at - offsets[row], before), np.minimum(offsets[row + 1] - at, LENGTH)
-            padded = np.concatenate([np.zeros(before, np.uint8), buffer, np.zeros(LENGTH, np.uint8)])
-            around = padded[at[:, None] + np.arange(before + LENGTH)]
-            column = np.arange(before + LENGTH)
-            around[(column < (before - room_before)[:, None]) | (column >= (before + room_after)[:, None])] = 0
-            sums = prefix_hash(buffer)
-            sides = [span_hash(sums, at - room_before, at), span_hash(sums, at, at + room_after)]
-            identity = np.stack([mix(sides[0] ^ mix(sides[1])), mix(sides[1] ^ mix(sides[0] + np.uint64(1)))], axis=1).view(np.int64)
-            yield places(batch.column("key")[start : start + len(offsets) - 1], row, at - offsets[row] + begin, identity)
-            pending.append((around, np.column_stack([identity, value.view(np.int64), room_before << 16 | room_after]), np.isin(value.view(np.int64), common)))
-            waiting += len(at)
-            if waiting > 50_000:
-                yield runs()
-                waiting = 0
+            sums, width = prefix_hash(buffer), before + LENGTH
+            windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.zeros(before, np.uint8), buffer, np.zeros(LENGTH, np.uint8)]), width)
+            column = np.arange(width)
+            # A run of one character has an anchor at every byte, so they are taken in slices.
+            slices = [(at[i : i + RUN_ANCHORS], value[i : i + RUN_ANCHORS]) for i in range(0, len(at), RUN_ANCHORS)]
+            for at, value in slices:
+                row = np.searchsorted(offsets, at, "right") - 1
+                room_before, room_after = np.minimum(at - offsets[row], before), np.minimum(offsets[row + 1] - at, LENGTH)
+                around = windows[at]
+                around[(column < (before - room_before)[:, None]) | (column >= (before + room_after)[:, None])] = 0
+                sides = [span_hash(sums, at - room_before, at), span_hash(sums, at, at + room_after)]
+                identity = np.stack([mix(sides[0] ^ mix(sides[1])), mix(sides[1] ^ mix(sides[0] + np.uint64(1)))], axis=1).view(np.int64)
+                yield places(batch.column("key")[start : start + len(offsets) - 1], row, at - offsets[row] + begin, identity)
+                pending.append((around, np.column_stack([identity, value.view(np.int64), room_before << 16 | room_after]), np.isin(value.view(np.int64), common)))
+                waiting += len(at)
+                if waiting > RUN_ANCHORS:
+                    yield runs()
+                    waiting = 0
     if pending:
         yield runs()
 
