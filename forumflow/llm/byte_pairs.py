@@ -27,7 +27,7 @@ from forumflow.llm.arrays import chunk_spans, distinct_spans, gather_ragged, reg
 
 #: How the vocabulary splits a text into pieces; merges never cross them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 10 << 20
+REPLAY_BYTES = 4 << 20
 _NONE = np.int64(1 << 40)
 
 
@@ -50,6 +50,10 @@ class MergeReplay:
         }
         self.pairs = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        # Tokens that a merge of lower rank than their own can take up.
+        self.undercut = np.zeros(len(tokens), bool)
+        for part in (self.pairs >> 20, self.pairs & (1 << 20) - 1):
+            self.undercut[part[self.ranks < part]] = True
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 20 | right
@@ -107,8 +111,9 @@ class MergeReplay:
             places = np.array(index.pop(r))
             places = places[rank[places] == r]
             if len(places) > 1:
-                places = np.sort(places)
-                # Only the first place in each piece: the merge may change what follows.
+                places = np.unique(places)
+            if len(places) > 1 and self.undercut[r]:
+                # Only the first place in each piece: the next merge there may come before the others.
                 own = piece[places]
                 again = own[1:] == own[:-1]
                 if again.any():
@@ -116,6 +121,11 @@ class MergeReplay:
                     index[r] = places[again].tolist()
                     heapq.heappush(queue, r)
                     places = places[~again]
+            elif len(places) > 1:
+                # Of places that share a token, as in a run of one character, every second goes.
+                shared = np.append(False, places[1:] == after[places[:-1]])
+                number = np.arange(len(places))
+                places = places[(number - np.maximum.accumulate(np.where(shared, 0, number))) % 2 == 0]
             elif not len(places):
                 continue
             gone = after[places]
