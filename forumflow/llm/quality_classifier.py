@@ -32,11 +32,14 @@ SAMPLE_TEXTS = 3000
 SAMPLE_BYTES = 16 << 20
 
 
-def symbols(buffer: np.ndarray) -> np.ndarray:
-    """Byte values, plus 256 in stretches of eight or more bytes that repeat what stands up to 40 bytes before."""
+def symbols(buffer: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
+    """Byte values, plus 256 in stretches of eight or more bytes that repeat what stands up to 40 bytes before in the same row."""
+    borders = np.empty(0, np.int64) if offsets is None else np.unique(offsets)
     repeats = np.zeros(len(buffer), bool)
     for lag in range(2, min(MAX_LAG, len(buffer) - 8) + 1):
         run = buffer[lag:] == buffer[:-lag]
+        across = (borders[:, None] - np.arange(1, lag + 1)).reshape(-1)
+        run[across[(across >= 0) & (across < len(run))]] = False
         for step in (1, 2, 4):
             run = run[:-step] & run[step:]
         repeats[lag + 7 : lag + 7 + len(run)] |= run
@@ -140,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> ByteNetwork:
     low, high = (marked.where(F.col("quality") == q).orderBy(mixed).limit(SAMPLE_TEXTS // 2) for q in (0, 1))
     chosen = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes")).join(F.broadcast(low.unionByName(high)), "doc_id")
     kept, size = [], 0
-    for r in chosen.select("bytes", "quality").orderBy(mixed).toLocalIterator():
+    for r in chosen.where(F.length("bytes") <= SAMPLE_BYTES).select("bytes", "quality").orderBy(mixed).toLocalIterator():
         # A text that does not fit is left out; shorter ones after it may.
         if size + len(r["bytes"]) > SAMPLE_BYTES:
             continue
@@ -157,8 +160,8 @@ def scored(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         for batch in batches:
             buffer, offsets = text_buffer(batch.column("text"))
             for start, stop in row_blocks(offsets):
-                text = symbols(buffer[offsets[start] : offsets[stop]])
-                pooled, _, _ = network.pooled(text, offsets[start : stop + 1] - offsets[start])
+                own = offsets[start : stop + 1] - offsets[start]
+                pooled, _, _ = network.pooled(symbols(buffer[offsets[start] : offsets[stop]], own), own)
                 result = pa.array(network.probability(pooled).astype(float))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:stop], result], ["doc_id", "score"])
 
