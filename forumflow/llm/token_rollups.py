@@ -72,13 +72,15 @@ class Rollups:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _committed(self, batch: str) -> bool:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/batch={batch}/_SUCCESS")
-        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+    def _committed(self) -> list[str]:
+        """The folders of the batches that were written to their end."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/batch=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [f.getPath().getParent().toString() for f in found or []]
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Adds the sums of a batch; False if a batch of that name is committed already."""
-        if self._committed(batch):
+        if any(folder.endswith(f"/batch={batch}") for folder in self._committed()):
             return False
         sums = changes.groupBy(*GROUP).agg(F.sum("documents").cast("bigint").alias("documents"), F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"))
         sums.write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
@@ -86,7 +88,8 @@ class Rollups:
 
     def totals(self) -> DataFrame:
         """``(source, lang, tokenizer, documents, tokens)`` over all committed batches; groups without documents are left out."""
-        rows = self.spark.read.schema(SCHEMA).parquet(self.folder)
+        folders = self._committed()
+        rows = self.spark.read.schema(SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], SCHEMA)
         return rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where(F.col("documents") != 0)
 
 
