@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> OrdinalModel:
     clean, toxic = (marked.where(c).orderBy(mixed).limit(SAMPLE_TEXTS // 2) for c in (F.col("toxic") == 0, F.col("toxic") > 0))
     chosen = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes")).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     texts, grades, size = [], [], 0
-    for r in chosen.select("bytes", "toxic").orderBy(mixed).toLocalIterator():
+    for r in chosen.where(F.length("bytes") <= SAMPLE_BYTES).select("bytes", "toxic").orderBy(mixed).toLocalIterator():
         # A text that does not fit is left out; shorter ones after it may.
         if size + len(r["bytes"]) > SAMPLE_BYTES:
             continue
