@@ -15,29 +15,45 @@ from forumflow.sources.raw import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops rejected documents and takes boilerplate lines out of the others."""
+    """Drops rejected documents and takes boilerplate lines out of the others.
+
+    Null and empty texts have no words and are rejected. Repeated rows are judged alike. Further columns are kept.
+    """
     return quality_rules.cleaned(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each class of near duplicates: the one with the smallest id."""
+    """Keeps one document of each class of near duplicates: the one with the smallest id.
+
+    Texts without a word all stay. Of rows that are equal in id and text one stays. Further columns are kept.
+    """
     return near_duplicates.one_of_each_class(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes passages that occur more than once out of the texts; every document stays."""
+    """Takes passages that occur more than once out of the texts; every document stays.
+
+    A null text becomes empty. Repeated rows lose what they have in common, if it is long enough. Further columns are kept.
+    """
     rows = repeated_passages.without_repeats(docs)
     return rows.select("row.*", "text").withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
-    found = saved(decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("key").alias("_key")).distinct())
-    return docs.join(if_small(found), content_key("text") == F.col("_key"), "left_anti")
+    """Drops documents that contain a benchmark item.
+
+    Null and empty texts contain none and stay. Repeated rows go or stay together. Further columns are kept.
+    """
+    found = saved(decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("key").distinct())
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), content_key("text").alias("text_key"))
+    return rows.join(if_small(found), F.col("text_key") == F.col("key"), "left_anti").select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with digests of the ids and of the text decoded from them."""
+    """Token ids of each document, with digests of the ids and of the text decoded from them.
+
+    Null and empty texts have no ids. Repeated rows come out alike. Columns other than doc_id, lang and source are left out.
+    """
     tokens = byte_pairs.read_ranks()
     rows = byte_pairs.decoded(byte_pairs.encoded(docs.select("doc_id", "lang", "source", "text"), tokens), tokens)
     return byte_pairs.with_digests(rows).drop("bytes")
