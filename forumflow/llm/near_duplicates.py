@@ -214,6 +214,23 @@ def _lengths_allow(a: str, b: str, threshold: float) -> Column:
     return F.least(one, other) >= F.lit(threshold) * F.greatest(one, other)
 
 
+def _one_text_each(source: DataFrame, sketches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(key, text)`` for each key of ``wanted``, from the ``(doc_id, key, text)`` of ``source``.
+
+    One document stands for all copies of a text, so that texts needn't be shuffled to find equal ones.
+    Only where rows repeat both id and text are their texts grouped.
+    """
+    rows = sketches.select("doc_id", "key").join(if_small(wanted.select("key").distinct()), "key", "left_semi").groupBy("key", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    chosen = saved(rows.groupBy("key").agg(F.min(F.struct((F.col("n") > 1).alias("repeated"), "doc_id")).alias("of")).select(F.col("key").alias("of_key"), "of.*"))
+    chosen = chosen.withColumnRenamed("doc_id", "of_id")
+    same = (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_id"))
+    single = source.join(if_small(chosen.where("not repeated")), same, "left_semi").select("key", "text")
+    repeated = chosen.where("repeated")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(source.join(if_small(repeated), same, "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, key, class_key)``: one row per document; rows of one class share ``class_key``.
 
@@ -229,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     members = saved(members.join(crowded.select("bucket"), "bucket").withColumn("component", F.col("key")))
     classes = saved(members.select("key", "component").distinct())
-    texts = saved(source.select("key", "text").join(if_small(classes), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    texts = saved(_one_text_each(source, sketches, classes))
     cheap, turn, last, pairs = PAIRS_PER_TEXT * classes.count(), 0, False, None
     while not last:
         drawn = members.withColumn("draw", F.xxhash64("key", F.lit(turn)))

@@ -121,6 +121,9 @@ def boilerplate(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """
     lines = counts.select("source", "content", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     # Classes are at most as many as texts, so only these lines can be boilerplate.
+    # Rows are counted first, as their counts add up before the shuffle; few lines are left for counting distinct texts.
+    often = saved(lines.groupBy("source", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_LINE_TEXTS).select("source", "hash"))
+    lines = lines.join(if_small(often), ["source", "hash"], "left_semi")
     frequent = saved(lines.groupBy("source", "hash").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS).select("source", "hash"))
     if frequent.isEmpty():
         return frequent.groupBy("source").agg(F.collect_list("hash").alias("common"))
