@@ -3,11 +3,11 @@ counts and sessions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions import month_start, post_type_id, utc_day
-from forumflow.plans.entities import activity_rows, current_posts
+from forumflow.plans.entities import activity_rows, current_posts, typed_current_posts
 from forumflow.session import use_utc
 from forumflow.sources import Source
 
@@ -68,6 +68,51 @@ def user_activity_summary(users, posts, comments, votes, badges) -> DataFrame:
     )
 
 
+def asker_record_at_posting(posts: DataFrame, comments: DataFrame, votes: DataFrame, badges: DataFrame) -> DataFrame:
+    """Each question with what its asker had done strictly before asking it.
+
+    Models trained on these features don't look ahead: nothing dated at or after the question counts. An answer counts
+    as accepted from the day after its first accepted vote on, as votes carry only their day.
+
+    Totals of earlier days are summed per user over days, and those of the same day within the day, so that
+    a user with very many rows is spread over their days.
+    """
+    cur = typed_current_posts(posts, ["OwnerUserId", "CreationDate"]).where(F.col("OwnerUserId").isNotNull())
+    accepted = votes.where(F.col("VoteTypeId") == 1).groupBy("PostId").agg(F.min("CreationDate").alias("accepted_at"))
+    answers = cur.where(F.col("post_type_id") == 2)
+    next_day = F.unix_micros(F.date_add(utc_day("accepted_at"), 1).cast("timestamp"))
+    kinds = ["questions", "answers", "accepted", "comments", "badges"]
+
+    def events(rows: DataFrame, kind: str, user: str, at: Column, question: Column = F.lit(None).cast("bigint")) -> DataFrame:
+        return rows.select(
+            F.col(user).alias("user_id"), at.alias("at"), question.alias("question_id"), *[F.lit(int(k == kind)).alias(k) for k in kinds],
+            (at if kind in ("questions", "answers", "comments") else F.lit(None).cast("bigint")).alias("seen"),
+        )
+
+    once = lambda rows, user, at: rows.where(F.col(user).isNotNull()).select("Id", user, at).dropDuplicates(["Id"])
+    created = F.unix_micros("CreationDate")
+    record = (
+        events(cur.where(F.col("post_type_id") == 1), "questions", "OwnerUserId", created, F.col("Id"))
+        .unionByName(events(answers, "answers", "OwnerUserId", created))
+        # Counts for questions asked after this instant, the last one of the day of the vote.
+        .unionByName(events(answers.join(accepted, F.col("Id") == F.col("PostId")), "accepted", "OwnerUserId", F.greatest(created, next_day - 1)))
+        .unionByName(events(once(comments, "UserId", "CreationDate"), "comments", "UserId", created))
+        .unionByName(events(once(badges, "UserId", "Date"), "badges", "UserId", F.unix_micros("Date")))
+        .withColumn("day", utc_day(F.timestamp_micros("at")))
+    )
+    same_day = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = record.groupBy("user_id", "day").agg(*[F.sum(k).alias(k) for k in kinds], F.max("seen").alias("seen"))
+    before = days.select("user_id", "day", *[F.sum(k).over(earlier).alias(f"{k}_before") for k in kinds], F.max("seen").over(earlier).alias("seen_before"))
+    asked = record.select("user_id", "day", "at", "question_id", *[F.sum(k).over(same_day).alias(k) for k in kinds], F.max("seen").over(same_day).alias("seen"))
+    zero = F.lit(0).cast("bigint")
+    return asked.where(F.col("question_id").isNotNull()).join(before, ["user_id", "day"]).select(
+        "question_id", "user_id", F.timestamp_micros("at").alias("asked_at"),
+        *[(F.coalesce(k, zero) + F.coalesce(f"{k}_before", zero)).alias(k) for k in kinds],
+        ((F.col("at") - F.greatest("seen", "seen_before")) / F.lit(3_600_000_000.0)).alias("hours_since_last"),
+    )
+
+
 def daily_active_users(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """Per UTC day: distinct active users overall and per kind."""
     per_user_day = (
@@ -183,3 +228,9 @@ def user_sessions_job(spark: SparkSession, source_dir: str, gap_seconds: int = S
     return sessionize(session_events(s.posts, s.comments), gap_seconds).select(
         "user_id", "session_start", "session_end", "events", "posts"
     )
+
+
+def asker_record_at_posting_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    s = Source(spark, source_dir)
+    return asker_record_at_posting(s.posts, s.comments, s.votes, s.badges)

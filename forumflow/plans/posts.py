@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumflow.functions import post_type_id, utc_day
+from forumflow.functions import post_type_id, utc_day, utf8_text
 from forumflow.operators.merge import MergedTable
 from forumflow.plans.entities import current_posts, current_questions, post_version_order, typed_current_posts, user_version_order
 from forumflow.plans.silver import decode_binary
 from forumflow.session import use_utc
 from forumflow.sources import Source, TableStore
 
+COMMENT_LIST = "array<struct<comment_id:bigint,user_id:bigint,text:string>>"
+ANSWER_LIST = f"array<struct<answer_id:bigint,accepted:boolean,score:int,body:string,comments:{COMMENT_LIST}>>"
+
 
 def question_answer_times(posts: DataFrame) -> DataFrame:
     """Per question: answers, first answer time and hours to it, accepted answer and hours to it."""
@@ -47,6 +50,35 @@ def question_answer_times(posts: DataFrame) -> DataFrame:
     )
 
 
+def question_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """One document per question: its text and comments, and its answers with theirs.
+
+    The accepted answer comes first, then the best scored. Comments are in order of time. Missing parts are
+    empty lists. Answers to absent questions and comments on other posts are left out.
+    """
+    remarks = (
+        comments.select("Id", "PostId", "CreationDate", "UserId", "Text").dropDuplicates(["Id"])
+        .groupBy(F.col("PostId").alias("post_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("CreationDate", F.col("Id").alias("comment_id"), F.col("UserId").alias("user_id"), utf8_text("Text").alias("text")))).alias("dated"))
+        .select("post_id", F.transform("dated", lambda c: F.struct(c["comment_id"], c["user_id"], c["text"])).cast(COMMENT_LIST).alias("comments"))
+    )
+    cur = typed_current_posts(posts, ["AcceptedAnswerId", "Score", "Title", "Body"])
+    threads = cur.where(F.col("post_type_id").isin(1, 2)).join(remarks, F.col("Id") == F.col("post_id"), "left").select(
+        "Id", "post_type_id", "question_id", "AcceptedAnswerId", "Score", "Title", utf8_text("Body").alias("body"),
+        F.coalesce("comments", F.array().cast(COMMENT_LIST)).alias("comments"),
+    )
+    asked = threads.where(F.col("post_type_id") == 1).select(F.col("Id").alias("question_id"), "AcceptedAnswerId", F.col("Title").alias("title"), "body", "comments")
+    entry = F.struct(F.col("Id").alias("answer_id"), F.col("Score").cast("int").alias("score"), "body", "comments")
+    answers = threads.where(F.col("question_id").isNotNull()).groupBy("question_id").agg(F.collect_list(entry).alias("entries"))
+    # Sorted by what orders them; ids are unique, so texts are never compared.
+    placed = F.transform("entries", lambda a: F.struct(
+        ~F.coalesce(a["answer_id"] == F.col("AcceptedAnswerId"), F.lit(False)), -a["score"].cast("bigint"), a["answer_id"], a["score"], a["body"], a["comments"]))
+    ordered = F.transform(F.array_sort(placed), lambda a: F.struct(a["answer_id"], ~a["col1"], a["score"], a["body"], a["comments"]))
+    return asked.join(answers, "question_id", "left").select(
+        "question_id", "title", "body", "comments", F.coalesce(ordered.cast(ANSWER_LIST), F.array().cast(ANSWER_LIST)).alias("answers")
+    )
+
+
 def comment_counts_reconciliation(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per post: stored comment counter, comments present, commenters and the difference."""
     counted = (
@@ -192,3 +224,10 @@ def incremental_load_job(
         load_comment_days(store, comments.where((F.col("CreationDate") >= start) & (F.col("CreationDate") < end)), table_name)
     stored = spark.read.parquet(store.path(table_name))
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("Id").alias("distinct_ids"))
+
+
+def question_threads_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write table ``question_threads`` in full and return it."""
+    use_utc(spark)
+    s = Source(spark, source_dir)
+    return (store or TableStore.for_source(spark, source_dir)).overwrite(question_threads(s.posts, s.comments), "question_threads")

@@ -172,6 +172,37 @@ def top_answerers_by_tag(posts: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def open_question_experts(posts: DataFrame, as_of: str = "2024-01-01 00:00:00", k: int = 5, open_days: int = 90, answer_days: int = 365) -> DataFrame:
+    """For each recent question without an answer, the ``k`` users with the most recent answers on its tags.
+
+    An answer counts once for each tag that both questions share. Open questions with the same tags share one
+    ranking, so a popular tag is matched with its answerers once per set of tags, not per question.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    within = lambda days: F.col("CreationDate") >= now - F.make_dt_interval(F.lit(days))
+    cur = typed_current_posts(posts, ["Tags", "OwnerUserId", "CreationDate", "ClosedDate"]).where(F.col("CreationDate") < now)
+    questions = cur.where(F.col("post_type_id") == 1).withColumn("tags", F.array_sort(distinct_tags("Tags")))
+    answers = cur.where(F.col("question_id").isNotNull())
+    waiting = questions.where(F.col("ClosedDate").isNull() & within(open_days) & (F.size("tags") > 0)).select("Id", "tags", F.col("OwnerUserId").alias("asker"))
+    waiting = waiting.join(answers.select(F.col("question_id").alias("Id")), "Id", "left_anti")
+    answered = (
+        answers.where(within(answer_days) & (F.col("OwnerUserId") != -1))
+        .select("question_id", F.col("OwnerUserId").alias("user_id"))
+        .join(questions.select(F.col("Id").alias("question_id"), F.explode("tags").alias("tag")), "question_id")
+        .groupBy("tag", "user_id").agg(F.count(F.lit(1)).alias("answers"))
+    )
+    scores = (
+        waiting.select("tags").distinct().select("tags", F.explode("tags").alias("tag")).join(answered, "tag")
+        .groupBy("tags", "user_id").agg(F.sum("answers").alias("score"))
+    )
+    best = Window.partitionBy("tags").orderBy(F.col("score").desc(), "user_id")
+    # One more than asked for, as the asker may be among them.
+    ranking = scores.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    others = waiting.join(ranking, "tags").where(~F.col("asker").eqNullSafe(F.col("user_id")))
+    rank = F.row_number().over(Window.partitionBy("Id").orderBy("place"))
+    return others.withColumn("rank", rank).where(F.col("rank") <= k).select(F.col("Id").alias("question_id"), F.col("rank").cast("int").alias("rank"), "user_id", "score")
+
+
 def _double_mean(column: str):
     """Mean as a double; a decimal mean would be cut to 6 places first."""
     return F.avg(F.col(column).cast("double"))
@@ -350,3 +381,8 @@ def metric_range_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
     return top.agg(
         F.min("avg_engagement_velocity_score").alias("min_value"), F.max("avg_engagement_velocity_score").alias("max_value")
     )
+
+
+def open_question_experts_job(spark: SparkSession, source_dir: str, as_of: str = "2024-01-01 00:00:00", k: int = 5) -> DataFrame:
+    use_utc(spark)
+    return open_question_experts(Source(spark, source_dir).posts, as_of, k)

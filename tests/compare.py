@@ -12,6 +12,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, dict)):
+        return tuple(_norm(x) for x in (v.values() if isinstance(v, dict) else v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (Decimal, float)):
