@@ -124,7 +124,12 @@ def boilerplate(docs: DataFrame, counts: DataFrame) -> DataFrame:
     # Rows are counted first, as their counts add up before the shuffle; few lines are left for counting distinct texts.
     often = saved(lines.groupBy("source", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_LINE_TEXTS).select("source", "hash"))
     lines = lines.join(if_small(often), ["source", "hash"], "left_semi")
-    frequent = saved(lines.groupBy("source", "hash").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS).select("source", "hash"))
+    frequent = saved(lines.groupBy("source", "hash").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_LINE_TEXTS))
+    # Texts without any such line count in full towards their host's texts, so a line with too small a share of them alone is out.
+    total = counts.groupBy("source").agg(F.count_distinct("content").alias("total"))
+    carrying = lines.join(if_small(frequent), ["source", "hash"], "left_semi").groupBy("source").agg(F.count_distinct("content").alias("carrying"))
+    others = saved(total.join(carrying, "source").select("source", (F.col("total") - F.col("carrying")).alias("others")))
+    frequent = saved(frequent.join(if_small(others), "source").where(F.col("n") >= MIN_LINE_SHARE * F.col("others")).select("source", "hash"))
     if frequent.isEmpty():
         return frequent.groupBy("source").agg(F.collect_list("hash").alias("common"))
     # Near copies count once. Only texts with such a line are compared; the others count as they are.
