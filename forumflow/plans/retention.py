@@ -34,6 +34,8 @@ def posts_since_signup(posts: DataFrame, signup: DataFrame) -> DataFrame:
 
     The posts of one owner are dealt to ``OWNER_PARTS`` tasks, each with a
     copy of the signup, so that a very busy owner does not hold up one task.
+    Spark takes the copies for no larger than the signups themselves, so they
+    are merged rather than left to a broadcast, which would gather them in one process.
     """
     owned = posts.where(F.col("OwnerUserId").isNotNull()).select(
         F.col("OwnerUserId").alias("user_id"),
@@ -41,7 +43,7 @@ def posts_since_signup(posts: DataFrame, signup: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("Id"), F.lit(OWNER_PARTS)).cast("int").alias("part"),
     )
     copies = signup.select("user_id", "signup", F.explode(F.sequence(F.lit(0), F.lit(OWNER_PARTS - 1))).alias("part"))
-    return owned.join(copies, ["user_id", "part"]).where(F.col("posted") >= F.col("signup")).select("user_id", "signup", "posted")
+    return owned.join(copies.hint("merge"), ["user_id", "part"]).where(F.col("posted") >= F.col("signup")).select("user_id", "signup", "posted")
 
 
 def retention_status(

@@ -140,6 +140,15 @@ def test_posts_of_a_busy_owner_are_spread(spark, shuffled_joins):
     assert [(r.posters, r.avg_hours_to_first_post) for r in time_to_first_post(users, posts).collect()] == [(1, 1.0)]
 
 
+def test_copied_signups_are_never_broadcast(spark):
+    signup = T(2020, 1, 1)
+    posts = spark.createDataFrame([(1, 7, signup)], "Id bigint, OwnerUserId bigint, CreationDate timestamp")
+    joined = posts_since_signup(posts, spark.createDataFrame([(7, signup)], "user_id bigint, signup timestamp"))
+    assert joined.count() == 1
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_vote_ranges_are_even_despite_an_outlying_id(spark):
     ids = [*range(1, 1001), 10**12]
     days = {i: (i * 37) % 11 for i in ids}
