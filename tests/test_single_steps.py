@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forumflow.plans import activation, tags, velocity
 from forumflow.plans.retention import posts_since_signup, time_to_first_post
+from forumflow.plans.tags import leading_answerers
 from forumflow.plans.votes import id_ranges, late_votes
 from forumflow.sources import TableStore, ingest
 
@@ -168,3 +169,15 @@ def test_vote_ranges_are_even_despite_an_outlying_id(spark):
             late.add(i)
         high = max(high, days[i])
     assert {r.vote_id for r in late_votes(votes, rows_per_range=100).collect()} == late
+
+
+def test_a_popular_tag_is_not_matched_with_all_its_users_per_set(spark):
+    answers = {("hot", u): 1 + u % 3 for u in range(300)} | {(f"t{i}", u): 1 + (u * i) % 4 for i in range(9) for u in range(i, 300, 7 + i)}
+    sets = [["hot"], ["hot", "t1"], ["hot", "t1", "t2"], ["t3", "t4"], sorted(["hot", *[f"t{i}" for i in range(9)]])]
+    answered = spark.createDataFrame([(t, u, n) for (t, u), n in answers.items()], "tag string, user_id bigint, answers bigint")
+    found = leading_answerers(spark.createDataFrame([(s,) for s in sets], "tags array<string>"), answered, 3).collect()
+    for tags in sets:
+        scores = {u: sum(answers.get((t, u), 0) for t in tags) for u in range(300)}
+        mine = sorted((-r.score, r.user_id) for r in found if r.tags == tags)
+        assert mine[:3] == sorted((-n, u) for u, n in scores.items())[:3]
+        assert len(mine) <= 3 * 2 ** len(tags)
