@@ -41,12 +41,20 @@ class MergedTable:
     def _first(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [*self.order, *[F.col(f"`{c}`").desc_nulls_last() for c in rows.columns]])
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with each partition's rows together, so that a write makes a few files a partition, not one from every task."""
+        return rows.repartition(*self.partition_by) if self.partition_by else rows
+
     def _log(self) -> str:
         return f"{self.store.path(self.name)}/_log"
 
     def merge(self, batch: DataFrame) -> None:
-        """Upserts ``batch``."""
-        self._first(batch).write.mode("append").partitionBy(*self.partition_by).parquet(self._log())
+        """Upserts ``batch``; the first one is written as the table's first version."""
+        rows = self._gathered(self._first(batch))
+        if not self.exists():
+            self.store.overwrite(rows, self.name, self.partition_by)
+            return
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self._log())
         log = self.store.size(self._log())
         if log and 3 * log >= self.store.size(self.store.path(self.name)):
             self.compact()
@@ -68,5 +76,4 @@ class MergedTable:
 
     def compact(self) -> None:
         """Writes the table as a new version with one row per key, and registers it in the catalog."""
-        rows = self.read()
-        self.store.overwrite(rows, self.name, self.partition_by)
+        self.store.overwrite(self._gathered(self.read()), self.name, self.partition_by)
