@@ -102,6 +102,16 @@ def test_merge_stopped_before_its_batch_is_complete_loses_nothing(spark, tmp_pat
     assert found() == expected | {7: 2} and spark.table("merge_test.t").count() == 1500
 
 
+def test_merge_writes_one_file_per_partition(spark, tmp_path):
+    store = TableStore(spark, "merge_files_test", str(tmp_path))
+    table = MergedTable(store, "t", "id", [F.col("n").desc()], "part")
+    rows = spark.range(4000).select("id", F.lit(1).alias("n"), (F.col("id") % 5).alias("part"))
+    table.merge(rows)
+    table.merge(rows.where("id < 500"))
+    assert table.read().count() == 4000
+    assert len(list(tmp_path.glob("_versions/t/*/part=*/*.parquet"))) == 5
+
+
 def test_only_versions_replaced_in_this_run_are_removed(spark, tmp_path):
     earlier, store = TableStore(spark, "remove_test", str(tmp_path)), TableStore(spark, "remove_test", str(tmp_path))
     earlier.overwrite(spark.range(1), "t")
