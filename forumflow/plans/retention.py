@@ -118,14 +118,18 @@ def weekly_cohort_retention(users, posts, comments, votes, weeks: int = 12) -> D
 
 
 def time_to_first_post(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per location segment: users who posted at or after signup and their mean hours to the first such post."""
+    """Per location segment: users who posted at or after signup and their mean hours to the first such post.
+
+    Users and first posts are merged: both grow with the users, and their compressed files
+    can look small enough to Spark for a broadcast that would gather them in one process.
+    """
     su = current_users(users, ["CreationDate", "Location"]).where(F.col("CreationDate").isNotNull()).select(
         F.col("Id").alias("user_id"), F.col("CreationDate").alias("signup"), location_segment(F.col("Location")).alias("segment")
     )
     first = posts_since_signup(posts, su).groupBy("user_id").agg(F.min("posted").alias("first_post"))
     hours = (F.unix_micros("first_post") - F.unix_micros("signup")) / F.lit(3_600_000_000.0)
     return (
-        su.join(first, "user_id")
+        su.join(first.hint("merge"), "user_id")
         .groupBy("segment")
         .agg(F.count(F.lit(1)).alias("posters"), F.avg(hours).alias("avg_hours_to_first_post"))
     )

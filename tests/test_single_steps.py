@@ -158,6 +158,14 @@ def test_first_posts_are_found_without_broadcasting_copies(spark):
     assert "SortMergeJoin [user_id" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_users_and_their_first_posts_are_not_broadcast(spark):
+    signup = T(2020, 1, 1)
+    posts = spark.createDataFrame([(1, 7, T(2020, 1, 2))], "Id bigint, OwnerUserId bigint, CreationDate timestamp")
+    found = time_to_first_post(spark.createDataFrame([(7, signup, signup, "1", 0, "Here")], USERS + ", Location string"), posts)
+    assert [(r.posters, r.avg_hours_to_first_post) for r in found.collect()] == [(1, 24.0)]
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vote_ranges_are_even_despite_an_outlying_id(spark):
     ids = [*range(1, 1001), 10**12]
     days = {i: (i * 37) % 11 for i in ids}
