@@ -55,7 +55,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts have no ids. Repeated rows come out alike. Columns other than doc_id, lang and source are left out.
     """
     tokens = byte_pairs.read_ranks()
-    rows = byte_pairs.decoded(byte_pairs.encoded(docs.select("doc_id", "lang", "source", "text"), tokens), tokens)
+    # Saved in between, so that a task needs one Python process at a time, not one that encodes and one that decodes.
+    ids = saved(byte_pairs.encoded(docs.select("doc_id", "lang", "source", "text"), tokens))
+    rows = byte_pairs.decoded(ids, tokens)
     return byte_pairs.with_digests(rows).drop("bytes")
 
 

@@ -223,3 +223,12 @@ def test_a_long_run_of_one_character_is_one_repeat(spark):
     frame = spark.createDataFrame([(1, "=" * 400_000), (2, prose(60, 100))], "doc_id bigint, text string")
     found = {r[0]: r[1] for r in repeated_passages.without_repeats(frame).select("row.doc_id", "n_removed").collect()}
     assert found == {1: 400_000, 2: 0}
+
+
+def test_texts_are_not_encoded_and_decoded_by_two_processes_at_once(spark):
+    rows = [(1, "en", "a", "Some words, written twice. Some words."), (2, "en", "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, text string")
+    found = corpus_pipeline.encode_texts(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    same = {r["doc_id"]: r["decoded_sha256"] for r in found.collect()}
+    assert same == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, _, _, text in rows}
