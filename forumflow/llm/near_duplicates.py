@@ -14,7 +14,8 @@ Signatures are cut into bands. Texts that share a band are candidates; a
 candidate pair is a link if the exact multiset overlap of the shingles
 reaches the threshold; classes are the connected components of the links.
 A band's bucket is not expanded into all pairs. Each text is compared with
-one leader of its buckets, then with a few more outside its class so far;
+one leader of its buckets, which a count of the buckets names along the way,
+then with a few more outside its class so far;
 buckets whose texts are all in one class are left out. If few pairs are left
 between the classes of the buckets, these are compared one by one. Otherwise
 an exact similarity join finds the links among the texts still apart: with
@@ -41,9 +42,11 @@ BAND_ROWS = 6
 THRESHOLD = 0.8
 #: Pairs between classes are compared one by one if there are at most so many for each text.
 PAIRS_PER_TEXT = 4
-#: Leaders of each bucket in the rounds before the similarity join.
-LEADERS = (1, 4)
+#: Leaders of each bucket in the round before the similarity join.
+LEADERS = 4
 BROADCAST_TEXT_BYTES = 24 << 20
+#: A draw keeps the number of words of its text in so many of its lowest bits.
+_WORD_BITS = 20
 
 
 def multiset(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +107,16 @@ def band_keys(times: np.ndarray, bands: int) -> np.ndarray:
     return key
 
 
+def _lowered_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a block of texts; only a block at a time is held in lower case."""
+    return shingles(*text_buffer(pa.compute.utf8_lower(column)))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lowered = pa.compute.utf8_lower(batch.column("text"))
-        buffer, offsets = text_buffer(lowered)
-        for start, stop in row_blocks(offsets):
-            rows, values, counts = shingles(buffer[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])
+        text = batch.column("text")
+        for start, stop in row_blocks(text_buffer(text)[1]):
+            rows, values, counts = _lowered_shingles(text[start:stop])
             filled = np.flatnonzero(counts >= SHINGLE_WORDS)
             dense = np.zeros(stop - start, np.int64)
             dense[filled] = np.arange(len(filled))
@@ -130,12 +137,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact multiset Jaccard similarity of the shingles of two texts."""
     for batch in batches:
-        sides = [text_buffer(pa.compute.utf8_lower(batch.column(c))) for c in ("text_a", "text_b")]
-        for start, stop in row_blocks(sides[0][1] + sides[1][1]):
-            found = []
-            for buffer, offsets in sides:
-                found.append(multiset(*shingles(buffer[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])[:2]))
-            (a, n_a), (b, n_b) = found
+        sides = [batch.column(c) for c in ("text_a", "text_b")]
+        for start, stop in row_blocks(sum(text_buffer(side)[1] for side in sides)):
+            (a, n_a), (b, n_b) = (multiset(*_lowered_shingles(side[start:stop])[:2]) for side in sides)
             _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
             total = lambda packed, n: np.bincount((packed >> np.uint64(44)).astype(np.int64), n, minlength=stop - start)
             shared = total(a[i], np.minimum(n_a[i], n_b[j]))
@@ -167,9 +171,9 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each text as a set: repeats of a shingle are elements of their own."""
     for batch in batches:
-        buffer, offsets = text_buffer(pa.compute.utf8_lower(batch.column("text")))
-        for start, stop in row_blocks(offsets):
-            packed, n = multiset(*shingles(buffer[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])[:2])
+        text = batch.column("text")
+        for start, stop in row_blocks(text_buffer(text)[1]):
+            packed, n = multiset(*_lowered_shingles(text[start:stop])[:2])
             repeat = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             row = np.repeat((packed >> np.uint64(44)).astype(np.int64), n)
             element = mix(np.repeat(packed & np.uint64((1 << 44) - 1), n) + (repeat.astype(np.uint64) << np.uint64(44)))
@@ -231,6 +235,20 @@ def _one_text_each(source: DataFrame, sketches: DataFrame, wanted: DataFrame) ->
     return single.unionByName(source.join(if_small(repeated), same, "left_semi").groupBy("key").agg(F.first("text").alias("text")))
 
 
+def _with_leaders(members: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, of_a, of_b)``: each text with one of the texts that were drawn first in its buckets, if any is of fitting length.
+
+    ``first`` is that text's draw. It tells texts apart, so each text is
+    joined with its leader once and not in every bucket.
+    """
+    leaders = members.where(F.col("draw") == F.col("first")).select("first", F.col("key").alias("leader")).distinct()
+    words = F.col("first").bitwiseAND((1 << _WORD_BITS) - 1)
+    fits = _lengths_allow("n_words", "leader_words", threshold) | (F.col("leader_words") == (1 << _WORD_BITS) - 1)
+    led = members.where(F.col("draw") != F.col("first")).withColumn("leader_words", words).where(fits).groupBy("key").agg(F.min("first").alias("first"))
+    pairs = led.join(leaders, "first").where(F.col("key") != F.col("leader")).select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
+    return pairs.distinct().withColumns({"of_a": F.col("a"), "of_b": F.col("b")})
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, key, class_key)``: one row per document; rows of one class share ``class_key``.
 
@@ -242,12 +260,29 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     source = docs.select("doc_id", "text", content_key("text").alias("key"))
     sketches = saved(source.mapInArrow(_sketch, "doc_id bigint, key binary, n_words bigint, bands array<bigint>"))
     distinct = sketches.where(F.size("bands") > 0).groupBy("key").agg(F.first("bands").alias("bands"), F.first("n_words").alias("n_words"))
-    members = distinct.select("key", "n_words", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    members = saved(members.join(crowded.select("bucket"), "bucket").withColumn("component", F.col("key")))
+    draw = F.xxhash64("key").bitwiseAND(-1 << _WORD_BITS).bitwiseOR(F.least("n_words", F.lit((1 << _WORD_BITS) - 1)))
+    # Most buckets hold one text. So texts are dealt to them once, by their short draws, and only those in crowded ones get their keys back.
+    dealt = distinct.select(draw.alias("draw"), F.explode("bands").alias("bucket")).repartition("bucket")
+    crowded = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("first")).where(F.col("n") > 1)
+    drawn = saved(dealt.join(crowded, "bucket"))
+    members = saved(drawn.join(distinct.select(draw.alias("draw"), "key", "n_words"), "draw").withColumn("component", F.col("key")))
     classes = saved(members.select("key", "component").distinct())
     texts = saved(_one_text_each(source, sketches, classes))
-    cheap, turn, last, pairs = PAIRS_PER_TEXT * classes.count(), 0, False, None
+    cheap, pairs = PAIRS_PER_TEXT * classes.count(), None
+
+    def merged(fresh: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All pairs compared so far, and classes and members after the similar ones of the ``fresh`` pairs are merged."""
+        fresh = saved(fresh if pairs is None else fresh.join(pairs, ["a", "b"], "left_anti"))
+        found = saved(verified(fresh.select("a", "b"), texts, threshold).select("a", "b"))
+        merges = connected_components(fresh.join(if_small(found), ["a", "b"], "left_semi").select("of_a", "of_b").distinct(), "of_a", "of_b")
+        merges = if_small(saved(merges.select(F.col("node").alias("component"), F.col("component").alias("whole"))))
+        compared = fresh.select("a", "b") if pairs is None else pairs.unionByName(fresh.select("a", "b"))
+        return compared, saved(_merged(classes, merges)), _merged(members, merges)
+
+    # Each row stands for its pairs with the others of its bucket, and each pair has two rows.
+    if (members.agg(F.sum((F.col("n") - 1) / 2)).first()[0] or 0) > cheap:
+        pairs, classes, members = merged(_with_leaders(members, threshold), members)
+    members, turn, last = members.select("key", "n_words", "bucket", "component"), 0, False
     while not last:
         drawn = members.withColumn("draw", F.xxhash64("key", F.lit(turn)))
         parts = drawn.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("draw").alias("draw"))
@@ -260,8 +295,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         cost = split.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0]
         if cost is None:
             break
-        few, last = cost <= cheap, cost <= cheap or turn == len(LEADERS)
-        leaders = 1 if last else LEADERS[turn]
+        few, last = cost <= cheap, cost <= cheap or turn == 1
+        leaders = 1 if last else LEADERS
         apart = saved(drawn.join(if_small(split.select("bucket", "n", "first", "largest")), "bucket"))
         # Any pair between components has a member outside the bucket's largest one, so these are enough on one side.
         # Otherwise some lead: draws are even over all 64-bit integers, so this share of a bucket's members does.
@@ -270,23 +305,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         left, right = (apart.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("draw", "key", "n_words", "component")], leads.alias(f"leads_{side}")) for side in "xy")
         other = left.where("leads_x").join(right, "bucket").where(
             (F.col("component_x") != F.col("component_y")) & _lengths_allow("n_words_x", "n_words_y", threshold)
-            & (~F.col("leads_y") | (F.col("key_x") < F.col("key_y")) | F.lit(leaders == 1 and not last))
+            & (~F.col("leads_y") | (F.col("key_x") < F.col("key_y")))
         )
         if last and not few:
             other = _meeting_early(saved(apart.select("key", "component").distinct()), texts, threshold)
-        elif leaders == 1 and not last:
-            # One leader for each text: the one drawn first of all its buckets.
-            other = other.groupBy("key_y", "component_y").agg(F.min(F.struct("draw_x", "key_x", "component_x")).alias("x")).select("key_y", "component_y", "x.*")
         ends = F.array_sort(F.array(*[F.struct(F.col(f"key_{side}").alias("key"), F.col(f"component_{side}").alias("component")) for side in "xy"]))
         fresh = other.select(ends.alias("ends")).select(
             F.col("ends")[0]["key"].alias("a"), F.col("ends")[1]["key"].alias("b"), F.col("ends")[0]["component"].alias("of_a"), F.col("ends")[1]["component"].alias("of_b")
         ).distinct()
-        fresh = saved(fresh if pairs is None else fresh.join(pairs, ["a", "b"], "left_anti"))
-        found = saved(verified(fresh.select("a", "b"), texts, threshold).select("a", "b"))
-        merges = connected_components(fresh.join(if_small(found), ["a", "b"], "left_semi").select("of_a", "of_b").distinct(), "of_a", "of_b")
-        merges = if_small(saved(merges.select(F.col("node").alias("component"), F.col("component").alias("whole"))))
-        classes, members = saved(_merged(classes, merges)), _merged(apart.select(*members.columns), merges)
-        pairs = fresh.select("a", "b") if pairs is None else pairs.unionByName(fresh.select("a", "b"))
+        pairs, classes, members = merged(fresh, apart.select(*members.columns))
         turn += 1
     return (
         sketches.select("doc_id", "key", "n_words")

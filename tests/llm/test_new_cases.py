@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 from collections import Counter, defaultdict
 
@@ -232,3 +233,15 @@ def test_texts_are_not_encoded_and_decoded_by_two_processes_at_once(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
     same = {r["doc_id"]: r["decoded_sha256"] for r in found.collect()}
     assert same == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, _, _, text in rows}
+
+
+def test_near_copies_are_matched_with_their_buckets_once(spark, monkeypatch):
+    """A text is in many buckets of a large group of near copies, so each join on buckets makes many rows of it."""
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_TEXT", 0)
+    plans, saved = [], near_duplicates.saved
+    monkeypatch.setattr(near_duplicates, "saved", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or saved(df))
+    # Made-up texts for the test: each has one word of its own.
+    text = " ".join(f"word{i * i % 1009}" for i in range(400))
+    docs = spark.createDataFrame([(i, f"{text} own{i}") for i in range(30)], "doc_id bigint, text string")
+    assert len({bytes(r["class_key"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}) == 1
+    assert sum(len(re.findall(r"Join Inner, \(bucket", plan)) for plan in plans) == 1
